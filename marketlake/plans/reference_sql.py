@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
+
+Placeholder; filled in below.
+"""
+
+ORACLES: dict[str, str] = {}

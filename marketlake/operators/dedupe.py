@@ -5,6 +5,11 @@ both need an explicit order: ``_ingest_seq``, stamped at landing.  The filter
 on ``row_number() == 1`` lets Spark insert a partial per-key limit before the
 shuffle, so a key holding a large share of the rows is cut down map-side and
 never reaches one task whole.
+
+``cluster_by`` names a leading part of a composite key to shuffle on instead:
+the items and payments of an order then land in the partition of its order
+row, so per-order sums and the joins on order_id that follow need no further
+shuffle.
 """
 
 from __future__ import annotations
@@ -17,15 +22,19 @@ from pyspark.sql import functions as F
 ARRIVAL = "_ingest_seq"
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order_col: str, first: bool) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order_col: str, first: bool,
+          cluster_by: Sequence[str] | None = None) -> DataFrame:
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     order = F.col(order_col).asc_nulls_last() if first else F.col(order_col).desc_nulls_last()
     w = Window.partitionBy(*keys).orderBy(order)
     return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = ARRIVAL) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = ARRIVAL,
+               cluster_by: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the one with the lowest ``order_col`` (rows equal in it are copies)."""
-    return _pick(df, keys, order_col, first=True)
+    return _pick(df, keys, order_col, first=True, cluster_by=cluster_by)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_col: str = ARRIVAL) -> DataFrame:

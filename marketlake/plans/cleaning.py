@@ -105,7 +105,7 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
 
 def clean_order_items(raw_order_items: DataFrame) -> DataFrame:
     """One row per (order_id, order_item_id) (first received), shipping limit parsed."""
-    first = keep_first(raw_order_items, ["order_id", "order_item_id"])
+    first = keep_first(raw_order_items, ["order_id", "order_item_id"], cluster_by=["order_id"])
     return first.select("order_id", "order_item_id", "product_id", "seller_id",
                         parse_timestamp("shipping_limit_date").alias("shipping_limit_date"),
                         "price", "freight_value")
@@ -113,7 +113,8 @@ def clean_order_items(raw_order_items: DataFrame) -> DataFrame:
 
 def clean_payments(raw_order_payments: DataFrame) -> DataFrame:
     """One row per (order_id, payment_sequential) (first received); values as stored."""
-    first = keep_first(raw_order_payments, ["order_id", "payment_sequential"])
+    first = keep_first(raw_order_payments, ["order_id", "payment_sequential"],
+                       cluster_by=["order_id"])
     return first.select("order_id", "payment_sequential", "payment_type",
                         "payment_installments", "payment_value")
 

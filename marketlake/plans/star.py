@@ -15,7 +15,7 @@ tables: exactly what a load onto empty targets publishes.  Metrics take a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +25,36 @@ from marketlake.plans import cleaning
 from marketlake.schemas import STAR_SCHEMAS
 
 
-@dataclass
-class Star:
-    dim_date: DataFrame
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    dim_sellers: DataFrame
-    fact_orders: DataFrame
-    fact_order_items: DataFrame
-    fact_payments: DataFrame
+class _Tables:
+    """A fixed set of named tables, each given as a frame or as a function making
+    it; a function runs on first use only, so a job builds just what it reads."""
+
+    NAMES: tuple[str, ...] = ()
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        missing = set(self.NAMES) - set(tables)
+        if missing:
+            raise TypeError(f"missing tables: {sorted(missing)}")
+        self._sources = tables
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source if isinstance(source, DataFrame) else source()
+        return self._frames[name]
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in STAR_SCHEMAS}
+        return {name: getattr(self, name) for name in self.NAMES}
+
+
+class Star(_Tables):
+    """The seven star tables: dim_date, dim_customers, dim_products, dim_sellers,
+    fact_orders, fact_order_items and fact_payments."""
+
+    NAMES = tuple(STAR_SCHEMAS)
 
     def register(self) -> None:
         """Expose the seven tables to SQL as temporary views under their names."""
@@ -116,42 +134,44 @@ def conform_fact_payments(payments: DataFrame) -> DataFrame:
         strict_cents(nan_to_null_column("payment_value"), "payment_value").alias("payment_value"))
 
 
-@dataclass
-class Cleaned:
-    """The cleaned tables that feed the star load."""
-    dim_date: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    payments: DataFrame
+class Cleaned(_Tables):
+    """The cleaned tables that feed the star load: dim_date, customers, products,
+    sellers, orders, order_items and payments."""
+
+    NAMES = ("dim_date", "customers", "products", "sellers", "orders", "order_items", "payments")
 
 
 def clean_all(raw) -> Cleaned:
     """Every cleaning job as lazy frames; ``raw`` maps raw table names to DataFrames."""
-    centroids = cleaning.geo_centroids(raw["raw_geolocation"])
+    centroids: list[DataFrame] = []
+
+    def geo() -> DataFrame:
+        if not centroids:
+            centroids.append(cleaning.geo_centroids(raw["raw_geolocation"]))
+        return centroids[0]
+
     return Cleaned(
-        dim_date=cleaning.build_dim_date(raw["raw_orders"]),
-        customers=cleaning.clean_customers(raw["raw_customers"], centroids),
-        products=cleaning.clean_products(raw["raw_products"], raw["raw_category_translation"]),
-        sellers=cleaning.clean_sellers(raw["raw_sellers"]),
-        orders=cleaning.clean_orders(raw["raw_orders"]),
-        order_items=cleaning.clean_order_items(raw["raw_order_items"]),
-        payments=cleaning.clean_payments(raw["raw_order_payments"]),
+        dim_date=lambda: cleaning.build_dim_date(raw["raw_orders"]),
+        customers=lambda: cleaning.clean_customers(raw["raw_customers"], geo()),
+        products=lambda: cleaning.clean_products(raw["raw_products"],
+                                                 raw["raw_category_translation"]),
+        sellers=lambda: cleaning.clean_sellers(raw["raw_sellers"]),
+        orders=lambda: cleaning.clean_orders(raw["raw_orders"]),
+        order_items=lambda: cleaning.clean_order_items(raw["raw_order_items"]),
+        payments=lambda: cleaning.clean_payments(raw["raw_order_payments"]),
     )
 
 
 def conform_all(cleaned: Cleaned) -> Star:
-    """The seven conformed star tables from the cleaned ones."""
+    """The seven conformed star tables from the cleaned ones, each built on first use."""
     return Star(
-        dim_date=conform_dim_date(cleaned.dim_date),
-        dim_customers=conform_dim_customers(cleaned.customers),
-        dim_products=conform_dim_products(cleaned.products),
-        dim_sellers=conform_dim_sellers(cleaned.sellers),
-        fact_orders=stage_fact_orders(cleaned.orders),
-        fact_order_items=conform_fact_order_items(cleaned.order_items),
-        fact_payments=conform_fact_payments(cleaned.payments),
+        dim_date=lambda: conform_dim_date(cleaned.dim_date),
+        dim_customers=lambda: conform_dim_customers(cleaned.customers),
+        dim_products=lambda: conform_dim_products(cleaned.products),
+        dim_sellers=lambda: conform_dim_sellers(cleaned.sellers),
+        fact_orders=lambda: stage_fact_orders(cleaned.orders),
+        fact_order_items=lambda: conform_fact_order_items(cleaned.order_items),
+        fact_payments=lambda: conform_fact_payments(cleaned.payments),
     )
 
 

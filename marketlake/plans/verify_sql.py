@@ -4,6 +4,7 @@ SQL (DuckDB dialect), over the raw tables registered as views under their names.
 
 from __future__ import annotations
 
+from marketlake.plans import metrics_sql as M
 from marketlake.plans.metrics_sql import FUNNEL_STAGES_SQL, MONTHLY_REVENUE_SQL
 from marketlake.plans.metrics_sql import REPEAT_CUSTOMER_RATE_SQL
 from marketlake.plans.star_sql import (
@@ -211,3 +212,97 @@ SELECT 'raw_geolocation' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, 5 AS
             AS BIGINT) AS n_duplicate_rows
 FROM raw_geolocation
 """
+
+
+def _half_even_pct(n: str, rows: str) -> str:
+    """100 × n ÷ rows rounded to two places, halves to even, as a double."""
+    a = f"(CAST({n} AS HUGEINT) * 10000)"
+    b = f"CAST({rows} AS HUGEINT)"
+    q, r = f"({a} // {b})", f"({a} % {b})"
+    up = f"(2 * {r} > {b} OR (2 * {r} = {b} AND {q} % 2 = 1))"
+    return (f"CASE WHEN {b} > 0 THEN CAST({q} + CASE WHEN {up} THEN 1 ELSE 0 END AS DOUBLE) "
+            f"/ 100 END")
+
+
+# Columns of the raw products with their type names.
+_PRODUCT_COLUMNS = (
+    ("product_id", "string"), ("product_category_name", "string"),
+    ("product_name_lenght", "double"), ("product_description_lenght", "double"),
+    ("product_photos_qty", "double"), ("product_weight_g", "double"),
+    ("product_length_cm", "double"), ("product_height_cm", "double"),
+    ("product_width_cm", "double"),
+)
+
+
+def _missing(column: str, dtype: str) -> str:
+    return f"({column} IS NULL OR isnan({column}))" if dtype == "double" else f"{column} IS NULL"
+
+
+PROFILE_NULLS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT 'raw_products' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {_missing(c, t)}) AS BIGINT) AS null_count, "
+    f"{_half_even_pct(f'count(*) FILTER (WHERE {_missing(c, t)})', 'count(*)')} AS null_pct, "
+    f"'{t}' AS dtype FROM raw_products" for c, t in _PRODUCT_COLUMNS
+) + "\n) ORDER BY null_count DESC, column_name"
+
+# Profiled columns of every raw table (the arrival stamp excluded), with whether
+# they are floating point.
+_RAW_COLUMNS = {
+    "api_product_feed": ("fetched_at", "request_url", "http_status", "body"),
+    "raw_category_translation": ("product_category_name", "product_category_name_english"),
+    "raw_customers": ("customer_id", "customer_unique_id", "customer_zip_code_prefix",
+                      "customer_city", "customer_state"),
+    "raw_geolocation": ("geolocation_zip_code_prefix", "geolocation_lat*", "geolocation_lng*",
+                        "geolocation_city", "geolocation_state"),
+    "raw_order_items": ("order_id", "order_item_id", "product_id", "seller_id",
+                        "shipping_limit_date", "price*", "freight_value*"),
+    "raw_order_payments": ("order_id", "payment_sequential", "payment_type",
+                           "payment_installments", "payment_value*"),
+    "raw_order_reviews": ("review_id", "order_id", "review_score", "review_comment_title",
+                          "review_comment_message", "review_creation_date",
+                          "review_answer_timestamp"),
+    "raw_orders": ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                   "order_approved_at", "order_delivered_carrier_date",
+                   "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "raw_products": tuple(c if t == "string" else c + "*" for c, t in _PRODUCT_COLUMNS),
+    "raw_sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
+}
+
+
+def _table_profile(table: str, columns: tuple[str, ...]) -> str:
+    names = [c.rstrip("*") for c in columns]
+    held = " + ".join(
+        f"CASE WHEN count(*) FILTER (WHERE "
+        f"{_missing(c.rstrip('*'), 'double' if c.endswith('*') else 'string')}) > 0 "
+        f"THEN 1 ELSE 0 END" for c in columns)
+    return (f"SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, "
+            f"CAST({len(names)} AS INTEGER) AS n_cols, "
+            f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(names)} "
+            f"FROM {table})) AS BIGINT) AS n_duplicate_rows, "
+            f"CAST({held} AS INTEGER) AS n_null_columns FROM {table}")
+
+
+PROFILE_RAW_TABLES_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    _table_profile(t, cols) for t, cols in _RAW_COLUMNS.items()) + "\n) ORDER BY table_name"
+
+
+def _price_sum(statement: str, column: str) -> str:
+    return f"(SELECT CAST(coalesce(sum({column}), 0) AS DECIMAL(22,2)) FROM ({statement}))"
+
+
+REVENUE_CONSISTENCY_SQL = f"""
+SELECT check_name, observed, expected, coalesce(observed = expected, false) AS passed FROM (
+  SELECT 'category_view_total' AS check_name,
+         {_price_sum(M.VW_CATEGORY_REVENUE_SQL, "category_revenue")} AS observed,
+         {_price_sum(CONTROL_TOTALS_SQL, "total_revenue")} AS expected
+  UNION ALL
+  SELECT 'metric_month_vs_state', {_price_sum(M.MONTHLY_REVENUE_SQL, "product_revenue")},
+         {_price_sum(M.STATE_REVENUE_SQL, "state_revenue")}
+  UNION ALL
+  SELECT 'monthly_view_total', {_price_sum(M.VW_MONTHLY_REVENUE_SQL, "product_revenue")},
+         {_price_sum(CONTROL_TOTALS_SQL, "total_revenue")}
+  UNION ALL
+  SELECT 'state_view_total', {_price_sum(M.VW_STATE_REVENUE_SQL, "state_revenue")},
+         {_price_sum(CONTROL_TOTALS_SQL, "total_revenue")})
+ORDER BY check_name
+"""

@@ -17,6 +17,7 @@ import duckdb
 import pytest
 
 from marketlake import jobs
+from marketlake.plans import load_sql as L
 from marketlake.plans import metrics_sql as M
 from marketlake.plans import star_sql as S
 from marketlake.plans import verify_sql as V
@@ -72,6 +73,13 @@ CASES = {
     "check_type_bounds": (jobs.check_type_bounds, V.CHECK_TYPE_BOUNDS_SQL),
     "cleaning_audit": (jobs.cleaning_audit, V.CLEANING_AUDIT_SQL),
     "profile_table": (jobs.profile_table, V.PROFILE_GEOLOCATION_SQL),
+    "profile_nulls": (jobs.profile_nulls, V.PROFILE_NULLS_SQL),
+    "profile_raw_tables": (jobs.profile_raw_tables, V.PROFILE_RAW_TABLES_SQL),
+    "revenue_consistency": (jobs.revenue_consistency, V.REVENUE_CONSISTENCY_SQL),
+    "upsert_orders": (jobs.upsert_orders, L.UPSERT_ORDERS_SQL),
+    "insert_if_absent": (jobs.insert_if_absent, L.INSERT_IF_ABSENT_SQL),
+    "nan_to_null": (jobs.nan_to_null, L.NAN_TO_NULL_SQL),
+    "load_idempotence": (jobs.load_idempotence, L.LOAD_IDEMPOTENCE_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")

@@ -161,6 +161,19 @@ def delivery_days_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFr
     return metrics.delivery_days_quantiles_approx(_star(spark, data_dir))
 
 
+def review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = cleaning.clean_reviews(_raw(spark, data_dir)["raw_order_reviews"])
+    return metrics.review_scores(_star(spark, data_dir), reviews)
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.seller_performance(_star(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.customer_cohorts(_star(spark, data_dir))
+
+
 def vw_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.publish_view(_star(spark, data_dir), "vw_monthly_revenue")
 

@@ -119,6 +119,21 @@ def clean_payments(raw_order_payments: DataFrame) -> DataFrame:
                         "payment_installments", "payment_value")
 
 
+def clean_reviews(raw_order_reviews: DataFrame) -> DataFrame:
+    """One row per (review_id, order_id) (first received), dates parsed leniently.
+
+    A review filed on two orders counts once for each; an order may keep two
+    reviews.  Title and message are kept whole and as stored.  Rows are
+    clustered by order_id, so joins to the orders fact reuse the partitioning.
+    """
+    first = keep_first(raw_order_reviews, ["review_id", "order_id"], cluster_by=["order_id"])
+    return first.select("review_id", "order_id", "review_score", "review_comment_title",
+                        "review_comment_message",
+                        parse_timestamp("review_creation_date").alias("review_creation_date"),
+                        parse_timestamp("review_answer_timestamp")
+                        .alias("review_answer_timestamp"))
+
+
 def purchase_range(raw_orders: DataFrame) -> DataFrame:
     """Earliest and latest purchase time over every raw order row.
 

@@ -327,3 +327,94 @@ def delivery_days_quantiles_approx(star: Star, quantiles: Sequence[float] = (0.5
                                        F.col("v").alias("approx_days"))),
         "n_orders").select("state", F.col("quantile").cast("double"),
                            F.col("approx_days").cast("long"), "n_orders")
+
+
+REVIEW_SCORES = (1, 2, 3, 4, 5)
+
+
+def review_scores(star: Star, reviews: DataFrame) -> DataFrame:
+    """Per purchase month of the reviewed order, any status: reviews, mean score and
+    the count of each score.
+
+    ``reviews`` are the cleaned reviews (one row per review and order).  Reviews
+    of orders missing from the orders fact drop out; a null score counts as a
+    review but not toward the mean or any score column.  avg_score is rounded
+    once to two places.  Months ascending.
+    """
+    orders = star.fact_orders.select("order_id", "order_purchase_date_id")
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"), "year_month")
+    scored = (reviews.select("order_id", "review_score").join(orders, "order_id")
+              .join(dates, "order_purchase_date_id"))
+    score = F.col("review_score")
+    monthly = scored.groupBy(F.col("year_month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(score).alias("s"), F.count(score).alias("ns"),
+        *[F.count_if(score == k).alias(f"score_{k}") for k in REVIEW_SCORES])
+    return (monthly.select("order_month", F.col("n").cast("long").alias("n_reviews"),
+                           exact_mean("s", "ns").alias("avg_score"),
+                           *[F.col(f"score_{k}").cast("long") for k in REVIEW_SCORES])
+            .orderBy("order_month"))
+
+
+def seller_performance(star: Star) -> DataFrame:
+    """Per seller, over revenue orders: orders, items, revenue, mean delivery days
+    and the share of delivered orders that arrived after the estimate.
+
+    Items are first summed per (order, seller); since the items fact is
+    clustered by order, that sum and the join to the orders need no shuffle,
+    and the final per-seller aggregate is partial map-side, so a seller holding
+    a large share of the items never reaches one task whole.  Delivery days run
+    from purchase day to delivery day over orders with a delivery date; an
+    order is late when its delivery day is after its estimated day (orders
+    without an estimate do not count toward the share).  Columns: seller_id,
+    state, num_orders, items_sold, revenue, avg_delivery_days,
+    late_delivery_pct; revenue descending, then seller.
+    """
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"),
+                                 F.col("date").alias("purchase_date"))
+    delivered = F.col("order_delivered_customer_date")
+    orders = revenue_orders(star.fact_orders).join(dates, "order_purchase_date_id").select(
+        "order_id",
+        days_between("purchase_date", delivered).alias("days"),
+        (days_between(delivered, "order_estimated_delivery_date") < 0).alias("late"))
+    per_seller_order = star.fact_order_items.groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("rev"))
+    per_seller = (per_seller_order.join(orders, "order_id")
+                  .groupBy("seller_id")
+                  .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("n_items").alias("items"),
+                       F.sum("rev").alias("rev"), F.sum("days").alias("sd"),
+                       F.count("days").alias("nd"), F.count_if("late").alias("nl"),
+                       F.count("late").alias("nk")))
+    sellers = star.dim_sellers.select("seller_id", "state")
+    return (per_seller.join(sellers, "seller_id", "left")
+            .select("seller_id", "state", F.col("n_orders").cast("long").alias("num_orders"),
+                    F.col("items").cast("long").alias("items_sold"),
+                    round_money("rev").alias("revenue"),
+                    exact_mean("sd", "nd").alias("avg_delivery_days"),
+                    exact_percent("nl", "nk").alias("late_delivery_pct"))
+            .orderBy(F.col("revenue").desc_nulls_last(), "seller_id"))
+
+
+def customer_cohorts(star: Star) -> DataFrame:
+    """People (customer_unique_id) grouped by the month of their first revenue order,
+    with how many placed a revenue order in any later month.
+
+    Orders without items count, as in the repeat rate.  Each person is reduced
+    to a first and a last month by a partial aggregate, so a very frequent
+    account is cut down map-side.  Columns: cohort_month, customers,
+    returning_customers, returning_pct; months ascending.
+    """
+    orders = revenue_orders(star.fact_orders).select("customer_id", "order_purchase_date_id")
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"), "year_month")
+    people = (orders.join(star.dim_customers.select("customer_id", "customer_unique_id"),
+                          "customer_id")
+              .join(dates, "order_purchase_date_id")
+              .groupBy("customer_unique_id")
+              .agg(F.min("year_month").alias("first_month"),
+                   F.max("year_month").alias("last_month")))
+    cohorts = people.groupBy(F.col("first_month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("last_month") > F.col("first_month")).alias("r"))
+    return (cohorts.select("cohort_month", F.col("n").cast("long").alias("customers"),
+                           F.col("r").cast("long").alias("returning_customers"),
+                           exact_percent("r", "n").alias("returning_pct"))
+            .orderBy("cohort_month"))

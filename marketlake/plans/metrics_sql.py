@@ -8,7 +8,9 @@ of the same name in :mod:`marketlake.plans.metrics` or
 
 from __future__ import annotations
 
-from marketlake.plans.star_sql import CLEAN_ORDERS_SQL, exact_ratio, money, over_star
+from marketlake.plans.star_sql import (
+    CLEAN_ORDERS_SQL, CLEAN_REVIEWS_SQL, exact_ratio, money, over_star,
+)
 
 
 def _monthly(orders: str) -> str:
@@ -169,3 +171,50 @@ FROM (
              GROUP BY order_id) p ON p.order_id = k.order_id)
 WHERE status IS NOT NULL
 """)
+
+REVIEW_SCORES_SQL = over_star(f"""
+SELECT d.year_month AS order_month, CAST(count(*) AS BIGINT) AS n_reviews,
+       {exact_ratio("sum(r.review_score)", "count(r.review_score)")} AS avg_score,
+       {", ".join(f"CAST(count(*) FILTER (WHERE r.review_score = {k}) AS BIGINT) AS score_{k}"
+                  for k in range(1, 6))}
+FROM ({CLEAN_REVIEWS_SQL}) r
+JOIN fact_orders o ON o.order_id = r.order_id
+JOIN dim_date d ON d.date_id = o.order_purchase_date_id
+GROUP BY d.year_month
+ORDER BY order_month
+""")
+
+SELLER_PERFORMANCE_SQL = over_star(f"""
+SELECT i.seller_id, s.state, CAST(count(DISTINCT o.order_id) AS BIGINT) AS num_orders,
+       CAST(count(*) AS BIGINT) AS items_sold, {money("sum(i.price)")} AS revenue,
+       {exact_ratio("sum(o.days) FILTER (WHERE i.first_of_order)",
+                    "count(o.days) FILTER (WHERE i.first_of_order)")} AS avg_delivery_days,
+       {exact_ratio("100 * count(*) FILTER (WHERE i.first_of_order AND o.late)",
+                    "count(o.late) FILTER (WHERE i.first_of_order)")} AS late_delivery_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id, seller_id) = 1 AS first_of_order
+      FROM fact_order_items) i
+JOIN (SELECT r.order_id,
+             datediff('day', d.date, CAST(r.order_delivered_customer_date AS DATE)) AS days,
+             CAST(r.order_delivered_customer_date AS DATE)
+               > CAST(r.order_estimated_delivery_date AS DATE) AS late
+      FROM revenue_orders r JOIN dim_date d ON d.date_id = r.order_purchase_date_id) o
+  ON o.order_id = i.order_id
+LEFT JOIN dim_sellers s ON s.seller_id = i.seller_id
+GROUP BY i.seller_id, s.state
+ORDER BY revenue DESC NULLS LAST, i.seller_id
+""")
+
+CUSTOMER_COHORTS_SQL = over_star(f"""
+SELECT cohort_month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE later) AS BIGINT) AS returning_customers,
+       {exact_ratio("100 * count(*) FILTER (WHERE later)", "count(*)")} AS returning_pct
+FROM (
+  SELECT c.customer_unique_id, min(d.year_month) AS cohort_month,
+         max(d.year_month) > min(d.year_month) AS later
+  FROM revenue_orders o
+  JOIN dim_customers c ON c.customer_id = o.customer_id
+  JOIN dim_date d ON d.date_id = o.order_purchase_date_id
+  GROUP BY c.customer_unique_id)
+GROUP BY cohort_month
+ORDER BY cohort_month
+""")

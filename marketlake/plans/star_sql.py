@@ -112,6 +112,13 @@ SELECT order_id, payment_sequential, payment_type, payment_installments, payment
 FROM ({_first("raw_order_payments", "order_id, payment_sequential")})
 """
 
+CLEAN_REVIEWS_SQL = f"""
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       {parsed("review_creation_date")} AS review_creation_date,
+       {parsed("review_answer_timestamp")} AS review_answer_timestamp
+FROM ({_first("raw_order_reviews", "review_id, order_id")})
+"""
+
 PURCHASE_RANGE_SQL = f"""
 SELECT min(ts) AS start_ts, max(ts) AS end_ts
 FROM (SELECT {parsed("order_purchase_timestamp")} AS ts FROM raw_orders)

@@ -61,6 +61,9 @@ CASES = {
     "payment_summary": (jobs.payment_summary, M.PAYMENT_SUMMARY_SQL),
     "delivery_time_hours": (jobs.delivery_time_hours, M.DELIVERY_TIME_HOURS_SQL),
     "payment_reconciliation": (jobs.payment_reconciliation, M.PAYMENT_RECONCILIATION_SQL),
+    "review_scores": (jobs.review_scores, M.REVIEW_SCORES_SQL),
+    "seller_performance": (jobs.seller_performance, M.SELLER_PERFORMANCE_SQL),
+    "customer_cohorts": (jobs.customer_cohorts, M.CUSTOMER_COHORTS_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),
     "check_revenue_positive": (jobs.check_revenue_positive, V.CHECK_REVENUE_POSITIVE_SQL),

@@ -248,16 +248,21 @@ def _fresh_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_work_dir(spark, purpose))
 
 
+def _staged_clean(spark: SparkSession, data_dir: str, store: TableStore) -> S.Cleaned:
+    """Cleaned inputs of a load, staged as Parquet beside the store's tables."""
+    return S.staged(S.clean_all(_raw(spark, data_dir)), f"{store.root}/_staged")
+
+
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema into a fresh store; rows per published table."""
     store = _fresh_store(spark, "star")
-    return load.star_load(spark, store, S.clean_all(_raw(spark, data_dir)))
+    return load.star_load(spark, store, _staged_clean(spark, data_dir, store))
 
 
 def _load_through(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Load the star up to ``table`` (its parents first) and return that table."""
     store = _fresh_store(spark, table)
-    c = S.clean_all(_raw(spark, data_dir))
+    c = _staged_clean(spark, data_dir, store)
     order = {
         "dim_date": lambda: load.load_dim_date(store, c.dim_date),
         "dim_customers": lambda: load.load_dim_customers(store, c.customers),
@@ -307,8 +312,9 @@ def load_fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_idempotence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.load_idempotence(spark, new_work_dir(spark, "idempotence"),
-                                 S.clean_all(_raw(spark, data_dir)))
+    root = new_work_dir(spark, "idempotence")
+    cleaned = S.staged(S.clean_all(_raw(spark, data_dir)), f"{root}/_staged")
+    return load.load_idempotence(spark, root, cleaned)
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,6 +375,12 @@ def api_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_products(_raw(spark, data_dir)["api_product_feed"])
 
 
+def api_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue API responses per outcome (ok, http_error, unparseable) with product counts."""
+    from marketlake.sources.api_feed import feed_report
+    return feed_report(_raw(spark, data_dir)["api_product_feed"])
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, profile, clean, load the star, publish views and verify, in one run."""
     from marketlake.plans.refresh import full_refresh as run

@@ -162,6 +162,27 @@ def clean_all(raw) -> Cleaned:
     )
 
 
+def staged(cleaned: Cleaned, folder: str) -> Cleaned:
+    """The cleaned tables written once as Parquet under ``folder`` and read back.
+
+    Each table is written on first use.  A load checks its input's bounds and
+    then merges it; both passes read the staged files instead of repeating
+    the cleaning shuffles, and the write cuts the lineage back to the raw
+    tables, so a lost executor recomputes from the staged files.
+    """
+    root = folder.rstrip("/")
+
+    def stage(name: str) -> Callable[[], DataFrame]:
+        def make() -> DataFrame:
+            df = getattr(cleaned, name)
+            path = f"{root}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            return df.sparkSession.read.parquet(path)
+        return make
+
+    return Cleaned(**{name: stage(name) for name in Cleaned.NAMES})
+
+
 def conform_all(cleaned: Cleaned) -> Star:
     """The seven conformed star tables from the cleaned ones, each built on first use."""
     return Star(

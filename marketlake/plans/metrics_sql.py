@@ -218,3 +218,16 @@ FROM (
 GROUP BY cohort_month
 ORDER BY cohort_month
 """)
+
+REVIEW_SCORES_BY_CATEGORY_SQL = over_star(f"""
+SELECT c.product_category_name_english, CAST(count(*) AS BIGINT) AS n_reviews,
+       {exact_ratio("sum(r.review_score)", "count(r.review_score)")} AS avg_score,
+       {", ".join(f"CAST(count(*) FILTER (WHERE r.review_score = {k}) AS BIGINT) AS score_{k}"
+                  for k in range(1, 6))}
+FROM ({CLEAN_REVIEWS_SQL}) r
+JOIN (SELECT DISTINCT i.order_id, p.product_category_name_english
+      FROM fact_order_items i JOIN dim_products p ON p.product_id = i.product_id) c
+  ON c.order_id = r.order_id
+GROUP BY c.product_category_name_english
+ORDER BY n_reviews DESC, c.product_category_name_english NULLS LAST
+""")

@@ -63,6 +63,8 @@ CASES = {
     "payment_reconciliation": (jobs.payment_reconciliation, M.PAYMENT_RECONCILIATION_SQL),
     "review_scores": (jobs.review_scores, M.REVIEW_SCORES_SQL),
     "seller_performance": (jobs.seller_performance, M.SELLER_PERFORMANCE_SQL),
+    "review_scores_by_category": (jobs.review_scores_by_category,
+                                  M.REVIEW_SCORES_BY_CATEGORY_SQL),
     "customer_cohorts": (jobs.customer_cohorts, M.CUSTOMER_COHORTS_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),

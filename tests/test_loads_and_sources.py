@@ -224,3 +224,20 @@ def test_verify_metrics_records_failures_and_goes_on(spark):
     assert verdicts["repeat_rate_in_range"]["passed"] is False
     assert len(verdicts) == 12
 
+
+
+def test_staged_inputs_equal_the_cleaned_tables(spark):
+    from marketlake.plans.star import staged
+    raw = raw_tables(spark,
+                     raw_orders=[order("o1", "c1", "delivered", "2023-01-01 10:00:00", 1,
+                                       delivered="2023-01-05 12:00:00"),
+                                 order("o1", "c1", "shipped", "2023-01-01 10:00:00", 2),
+                                 order("o2", "c2", "created", "2023-02-01 09:00:00", 3,
+                                       delivered="not a time")],
+                     raw_order_items=[item("o1", 1, 10.0, 1.0, 1), item("o1", 1, 11.0, 1.0, 2)])
+    cleaned = clean_all(raw)
+    copy = staged(cleaned, new_work_dir(spark, "staged"))
+    for name in ("orders", "order_items", "dim_date"):
+        a, b = getattr(cleaned, name), getattr(copy, name)
+        assert a.schema.simpleString() == b.schema.simpleString()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

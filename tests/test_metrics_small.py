@@ -152,3 +152,36 @@ def test_approximate_quantiles_are_data_values_near_their_rank(spark):
         target = r["quantile"] * 500
         assert lo - 5 <= target <= hi + 5
     assert [r["approx_days"] for r in got] == sorted(r["approx_days"] for r in got)
+
+
+def _review(review_id, order_id, score, seq):
+    return (review_id, order_id, score, None, "ok", "2023-01-10 00:00:00",
+            "2023-01-11 00:00:00", seq)
+
+
+def test_review_counts_once_per_category_of_its_order(spark):
+    def prod(pid, cat, seq):
+        return (pid, cat, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, seq)
+    raw = raw_tables(
+        spark,
+        raw_orders=[order("o1", "c1", "delivered", "2023-01-01 10:00:00", 1),
+                    order("o2", "c1", "canceled", "2023-01-02 10:00:00", 2)],
+        raw_customers=[customer("c1", "person", 1)],
+        raw_products=[prod("p1", "a", 1), prod("p2", "a", 2), prod("p3", "b", 3)],
+        raw_category_translation=[("a", "A", 1), ("b", "B", 2)],
+        raw_order_items=[item("o1", 1, 10.0, 1.0, 1, product="p1"),
+                         item("o1", 2, 10.0, 1.0, 2, product="p2"),
+                         item("o1", 3, 10.0, 1.0, 3, product="p3"),
+                         item("o2", 1, 10.0, 1.0, 4, product="p1")],
+        # A review repeated on arrival counts once; a review of an order without
+        # items adds nothing.
+        raw_order_reviews=[_review("r1", "o1", 5, 1), _review("r1", "o1", 5, 2),
+                           _review("r2", "o2", 2, 3), _review("r3", "o9", 1, 4)])
+    star = build_star(raw)
+    reviews = cleaning.clean_reviews(raw["raw_order_reviews"])
+    rows = {r["product_category_name_english"]: r
+            for r in metrics.review_scores_by_category(star, reviews).collect()}
+    assert set(rows) == {"A", "B"}
+    assert (rows["A"]["n_reviews"], rows["A"]["avg_score"], rows["A"]["score_5"],
+            rows["A"]["score_2"]) == (2, Decimal("3.50"), 1, 1)
+    assert (rows["B"]["n_reviews"], rows["B"]["avg_score"]) == (1, Decimal("5.00"))

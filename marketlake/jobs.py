@@ -171,6 +171,11 @@ def review_scores_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.review_scores_by_category(_star(spark, data_dir), reviews)
 
 
+def seller_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = cleaning.clean_reviews(_raw(spark, data_dir)["raw_order_reviews"])
+    return metrics.seller_review_scores(_star(spark, data_dir), reviews)
+
+
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.seller_performance(_star(spark, data_dir))
 

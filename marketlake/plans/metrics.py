@@ -420,31 +420,47 @@ def customer_cohorts(star: Star) -> DataFrame:
             .orderBy("cohort_month"))
 
 
+def _review_scores_by(reviews: DataFrame, order_groups: DataFrame, key: str) -> DataFrame:
+    """Reviews, mean score and count of each score per ``key``, where
+    ``order_groups`` holds distinct (order_id, key) pairs; a review counts once
+    for every group its order belongs to.  The aggregate is partial map-side,
+    so a group holding most of the reviews never reaches one task whole."""
+    scored = reviews.select("order_id", "review_score").join(order_groups, "order_id")
+    score = F.col("review_score")
+    per_group = scored.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(score).alias("s"), F.count(score).alias("ns"),
+        *[F.count_if(score == k).alias(f"score_{k}") for k in REVIEW_SCORES])
+    return (per_group.select(key, F.col("n").cast("long").alias("n_reviews"),
+                             exact_mean("s", "ns").alias("avg_score"),
+                             *[F.col(f"score_{k}").cast("long") for k in REVIEW_SCORES])
+            .orderBy(F.col("n_reviews").desc(), F.col(key).asc_nulls_last()))
+
+
 def review_scores_by_category(star: Star, reviews: DataFrame) -> DataFrame:
     """Per English product category: reviews of orders holding an item of it,
     mean score and the count of each score, whatever the order status.
 
     Each review counts once for every distinct category among its order's
     items, so an order of three items of one category adds its review once.
-    Items are first cut to distinct (order, category) pairs, then joined to
-    the reviews by order; the per-category aggregate is partial map-side, so
-    a category holding most of the reviews never reaches one task whole.
     Columns: product_category_name_english, n_reviews, avg_score, score_1 to
     score_5; most reviews first, then category.
     """
+    key = "product_category_name_english"
     categories = (star.fact_order_items.select("order_id", "product_id")
-                  .join(star.dim_products.select("product_id", "product_category_name_english"),
-                        "product_id")
-                  .select("order_id", "product_category_name_english")
-                  .dropDuplicates(["order_id", "product_category_name_english"]))
-    scored = reviews.select("order_id", "review_score").join(categories, "order_id")
-    score = F.col("review_score")
-    per_cat = scored.groupBy("product_category_name_english").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(score).alias("s"), F.count(score).alias("ns"),
-        *[F.count_if(score == k).alias(f"score_{k}") for k in REVIEW_SCORES])
-    return (per_cat.select("product_category_name_english",
-                           F.col("n").cast("long").alias("n_reviews"),
-                           exact_mean("s", "ns").alias("avg_score"),
-                           *[F.col(f"score_{k}").cast("long") for k in REVIEW_SCORES])
-            .orderBy(F.col("n_reviews").desc(),
-                     F.col("product_category_name_english").asc_nulls_last()))
+                  .join(star.dim_products.select("product_id", key), "product_id")
+                  .select("order_id", key).dropDuplicates(["order_id", key]))
+    return _review_scores_by(reviews, categories, key)
+
+
+def seller_review_scores(star: Star, reviews: DataFrame) -> DataFrame:
+    """Per seller: reviews of orders holding an item the seller sold, mean score
+    and the count of each score, whatever the order status.
+
+    Each review counts once for every distinct seller of its order's items.
+    The (order, seller) pairs come from the items fact, which is clustered by
+    order, so they are formed without a shuffle.  Columns: seller_id,
+    n_reviews, avg_score, score_1 to score_5; most reviews first, then seller.
+    """
+    sellers = (star.fact_order_items.select("order_id", "seller_id")
+               .dropDuplicates(["order_id", "seller_id"]))
+    return _review_scores_by(reviews, sellers, "seller_id")

@@ -231,3 +231,14 @@ JOIN (SELECT DISTINCT i.order_id, p.product_category_name_english
 GROUP BY c.product_category_name_english
 ORDER BY n_reviews DESC, c.product_category_name_english NULLS LAST
 """)
+
+SELLER_REVIEW_SCORES_SQL = over_star(f"""
+SELECT c.seller_id, CAST(count(*) AS BIGINT) AS n_reviews,
+       {exact_ratio("sum(r.review_score)", "count(r.review_score)")} AS avg_score,
+       {", ".join(f"CAST(count(*) FILTER (WHERE r.review_score = {k}) AS BIGINT) AS score_{k}"
+                  for k in range(1, 6))}
+FROM ({CLEAN_REVIEWS_SQL}) r
+JOIN (SELECT DISTINCT order_id, seller_id FROM fact_order_items) c ON c.order_id = r.order_id
+GROUP BY c.seller_id
+ORDER BY n_reviews DESC, c.seller_id NULLS LAST
+""")

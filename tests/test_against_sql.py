@@ -65,6 +65,7 @@ CASES = {
     "seller_performance": (jobs.seller_performance, M.SELLER_PERFORMANCE_SQL),
     "review_scores_by_category": (jobs.review_scores_by_category,
                                   M.REVIEW_SCORES_BY_CATEGORY_SQL),
+    "seller_review_scores": (jobs.seller_review_scores, M.SELLER_REVIEW_SCORES_SQL),
     "customer_cohorts": (jobs.customer_cohorts, M.CUSTOMER_COHORTS_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),

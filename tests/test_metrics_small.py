@@ -159,7 +159,7 @@ def _review(review_id, order_id, score, seq):
             "2023-01-11 00:00:00", seq)
 
 
-def test_review_counts_once_per_category_of_its_order(spark):
+def test_review_counts_once_per_category_and_seller_of_its_order(spark):
     def prod(pid, cat, seq):
         return (pid, cat, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, seq)
     raw = raw_tables(
@@ -185,3 +185,6 @@ def test_review_counts_once_per_category_of_its_order(spark):
     assert (rows["A"]["n_reviews"], rows["A"]["avg_score"], rows["A"]["score_5"],
             rows["A"]["score_2"]) == (2, Decimal("3.50"), 1, 1)
     assert (rows["B"]["n_reviews"], rows["B"]["avg_score"]) == (1, Decimal("5.00"))
+    by_seller = metrics.seller_review_scores(star, reviews).collect()
+    assert [(r["seller_id"], r["n_reviews"], r["avg_score"]) for r in by_seller] == \
+        [("s1", 2, Decimal("3.50"))]

@@ -176,6 +176,11 @@ def seller_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.seller_review_scores(_star(spark, data_dir), reviews)
 
 
+def late_delivery_review_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = cleaning.clean_reviews(_raw(spark, data_dir)["raw_order_reviews"])
+    return metrics.late_delivery_review_gap(_star(spark, data_dir), reviews)
+
+
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.seller_performance(_star(spark, data_dir))
 

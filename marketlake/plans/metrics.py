@@ -464,3 +464,37 @@ def seller_review_scores(star: Star, reviews: DataFrame) -> DataFrame:
     sellers = (star.fact_order_items.select("order_id", "seller_id")
                .dropDuplicates(["order_id", "seller_id"]))
     return _review_scores_by(reviews, sellers, "seller_id")
+
+
+def late_delivery_review_gap(star: Star, reviews: DataFrame) -> DataFrame:
+    """Per purchase month: review scores of orders delivered after their
+    estimate against those delivered on time, any order status.
+
+    Only orders with both a delivery and an estimated date take part; an
+    order is late when its delivery day is after its estimated day.  A null
+    score counts as a review but not toward a mean.  score_gap is the on-time
+    mean minus the late mean, both already rounded to two places; null when
+    either side has no scored review.  Columns: order_month, n_late_reviews,
+    avg_score_late, n_on_time_reviews, avg_score_on_time, score_gap; months
+    ascending.
+    """
+    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"), "year_month")
+    orders = (star.fact_orders.filter(delivered.isNotNull() & estimated.isNotNull())
+              .join(dates, "order_purchase_date_id")
+              .select("order_id", "year_month",
+                      (days_between(delivered, estimated) < 0).alias("late")))
+    scored = reviews.select("order_id", "review_score").join(orders, "order_id")
+    score, late = F.col("review_score"), F.col("late")
+    monthly = scored.groupBy(F.col("year_month").alias("order_month")).agg(
+        F.count_if(late).alias("nl"), F.sum(F.when(late, score)).alias("sl"),
+        F.count(F.when(late, score)).alias("cl"),
+        F.count_if(~late).alias("no"), F.sum(F.when(~late, score)).alias("so"),
+        F.count(F.when(~late, score)).alias("co"))
+    out = monthly.select("order_month", F.col("nl").cast("long").alias("n_late_reviews"),
+                         exact_mean("sl", "cl").alias("avg_score_late"),
+                         F.col("no").cast("long").alias("n_on_time_reviews"),
+                         exact_mean("so", "co").alias("avg_score_on_time"))
+    return (out.withColumn("score_gap", (F.col("avg_score_on_time") - F.col("avg_score_late"))
+                           .cast("decimal(22,2)"))
+            .orderBy("order_month"))

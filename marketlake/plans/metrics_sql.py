@@ -242,3 +242,25 @@ JOIN (SELECT DISTINCT order_id, seller_id FROM fact_order_items) c ON c.order_id
 GROUP BY c.seller_id
 ORDER BY n_reviews DESC, c.seller_id NULLS LAST
 """)
+
+LATE_DELIVERY_REVIEW_GAP_SQL = over_star(f"""
+SELECT *, CAST(avg_score_on_time - avg_score_late AS DECIMAL(22,2)) AS score_gap
+FROM (
+  SELECT d.year_month AS order_month,
+         CAST(count(*) FILTER (WHERE o.late) AS BIGINT) AS n_late_reviews,
+         {exact_ratio("sum(r.review_score) FILTER (WHERE o.late)",
+                      "count(r.review_score) FILTER (WHERE o.late)")} AS avg_score_late,
+         CAST(count(*) FILTER (WHERE NOT o.late) AS BIGINT) AS n_on_time_reviews,
+         {exact_ratio("sum(r.review_score) FILTER (WHERE NOT o.late)",
+                      "count(r.review_score) FILTER (WHERE NOT o.late)")} AS avg_score_on_time
+  FROM ({CLEAN_REVIEWS_SQL}) r
+  JOIN (SELECT order_id, order_purchase_date_id,
+               CAST(order_delivered_customer_date AS DATE)
+                 > CAST(order_estimated_delivery_date AS DATE) AS late
+        FROM fact_orders
+        WHERE order_delivered_customer_date IS NOT NULL
+          AND order_estimated_delivery_date IS NOT NULL) o ON o.order_id = r.order_id
+  JOIN dim_date d ON d.date_id = o.order_purchase_date_id
+  GROUP BY d.year_month)
+ORDER BY order_month
+""")

@@ -181,6 +181,10 @@ def late_delivery_review_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.late_delivery_review_gap(_star(spark, data_dir), reviews)
 
 
+def category_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.category_delivery_time(_star(spark, data_dir))
+
+
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.seller_performance(_star(spark, data_dir))
 

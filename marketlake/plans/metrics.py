@@ -498,3 +498,29 @@ def late_delivery_review_gap(star: Star, reviews: DataFrame) -> DataFrame:
     return (out.withColumn("score_gap", (F.col("avg_score_on_time") - F.col("avg_score_late"))
                            .cast("decimal(22,2)"))
             .orderBy("order_month"))
+
+
+def category_delivery_time(star: Star) -> DataFrame:
+    """Per English product category: delivered orders holding an item of it, and
+    their mean and median days from purchase day to delivery day, any status.
+
+    Each delivered order counts once for every distinct category among its
+    items.  The median is interpolated and rounded to two places; its
+    aggregation state grows with the number of distinct day counts only, so
+    a category holding most of the orders stays cheap to merge.  Columns:
+    product_category_name_english, n_orders, avg_delivery_days,
+    median_delivery_days; slowest mean first, then category.
+    """
+    key = "product_category_name_english"
+    categories = (star.fact_order_items.select("order_id", "product_id")
+                  .join(star.dim_products.select("product_id", key), "product_id")
+                  .select("order_id", key).dropDuplicates(["order_id", key]))
+    days = _delivered_with_purchase_day(star).select(
+        "order_id", days_between("purchase_date", "order_delivered_customer_date").alias("days"))
+    per_cat = days.join(categories, "order_id").groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("days").alias("sd"), F.median("days").alias("md"))
+    return (per_cat.select(key, F.col("n").cast("long").alias("n_orders"),
+                           exact_mean("sd", "n").alias("avg_delivery_days"),
+                           round_money(F.col("md").cast("decimal(24,4)"))
+                           .alias("median_delivery_days"))
+            .orderBy(F.col("avg_delivery_days").desc_nulls_last(), F.col(key).asc_nulls_last()))

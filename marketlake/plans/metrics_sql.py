@@ -264,3 +264,18 @@ FROM (
   GROUP BY d.year_month)
 ORDER BY order_month
 """)
+
+CATEGORY_DELIVERY_TIME_SQL = over_star(f"""
+SELECT c.product_category_name_english, CAST(count(*) AS BIGINT) AS n_orders,
+       {exact_ratio("sum(o.days)", "count(*)")} AS avg_delivery_days,
+       {money("CAST(quantile_cont(o.days, 0.5) AS DECIMAL(24,4))")} AS median_delivery_days
+FROM (SELECT f.order_id,
+             datediff('day', d.date, CAST(f.order_delivered_customer_date AS DATE)) AS days
+      FROM fact_orders f JOIN dim_date d ON d.date_id = f.order_purchase_date_id
+      WHERE f.order_delivered_customer_date IS NOT NULL) o
+JOIN (SELECT DISTINCT i.order_id, p.product_category_name_english
+      FROM fact_order_items i JOIN dim_products p ON p.product_id = i.product_id) c
+  ON c.order_id = o.order_id
+GROUP BY c.product_category_name_english
+ORDER BY avg_delivery_days DESC NULLS LAST, c.product_category_name_english NULLS LAST
+""")

@@ -68,6 +68,7 @@ CASES = {
     "seller_review_scores": (jobs.seller_review_scores, M.SELLER_REVIEW_SCORES_SQL),
     "late_delivery_review_gap": (jobs.late_delivery_review_gap,
                                  M.LATE_DELIVERY_REVIEW_GAP_SQL),
+    "category_delivery_time": (jobs.category_delivery_time, M.CATEGORY_DELIVERY_TIME_SQL),
     "customer_cohorts": (jobs.customer_cohorts, M.CUSTOMER_COHORTS_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),

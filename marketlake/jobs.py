@@ -185,6 +185,10 @@ def category_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.category_delivery_time(_star(spark, data_dir))
 
 
+def seller_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.seller_state_flows(_star(spark, data_dir))
+
+
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.seller_performance(_star(spark, data_dir))
 

@@ -524,3 +524,44 @@ def category_delivery_time(star: Star) -> DataFrame:
                            round_money(F.col("md").cast("decimal(24,4)"))
                            .alias("median_delivery_days"))
             .orderBy(F.col("avg_delivery_days").desc_nulls_last(), F.col(key).asc_nulls_last()))
+
+
+def seller_state_flows(star: Star) -> DataFrame:
+    """Per shipping lane (seller state, customer state), over revenue orders:
+    orders, items sold, revenue and mean purchase-to-delivery days.
+
+    An order counts once in every lane its items travel; its revenue is split
+    by the seller state of each item.  Items whose seller, order or customer
+    record is missing drop out; mean days are over orders with a delivery
+    date.  Items are first summed per (order, seller state), which needs no
+    shuffle since the items fact is clustered by order, and the per-lane
+    aggregate is partial map-side, so a lane holding most orders never
+    reaches one task whole.  Columns: seller_state, customer_state,
+    num_orders, items_sold, revenue, avg_delivery_days; revenue descending,
+    then lane.
+    """
+    sellers = star.dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
+    per_order_state = (star.fact_order_items.select("order_id", "seller_id", "price")
+                       .join(sellers, "seller_id")
+                       .groupBy("order_id", "seller_state")
+                       .agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("rev")))
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"),
+                                 F.col("date").alias("purchase_date"))
+    customers = star.dim_customers.select("customer_id", F.col("state").alias("customer_state"))
+    orders = (revenue_orders(star.fact_orders).join(dates, "order_purchase_date_id")
+              .join(customers, "customer_id")
+              .select("order_id", "customer_state",
+                      days_between("purchase_date", "order_delivered_customer_date")
+                      .alias("days")))
+    lanes = (per_order_state.join(orders, "order_id")
+             .groupBy("seller_state", "customer_state")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("n_items").alias("items"),
+                  F.sum("rev").alias("rev"), F.sum("days").alias("sd"),
+                  F.count("days").alias("nd")))
+    return (lanes.select("seller_state", "customer_state",
+                         F.col("n").cast("long").alias("num_orders"),
+                         F.col("items").cast("long").alias("items_sold"),
+                         round_money("rev").alias("revenue"),
+                         exact_mean("sd", "nd").alias("avg_delivery_days"))
+            .orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_state").asc_nulls_last(),
+                     F.col("customer_state").asc_nulls_last()))

@@ -279,3 +279,22 @@ JOIN (SELECT DISTINCT i.order_id, p.product_category_name_english
 GROUP BY c.product_category_name_english
 ORDER BY avg_delivery_days DESC NULLS LAST, c.product_category_name_english NULLS LAST
 """)
+
+SELLER_STATE_FLOWS_SQL = over_star(f"""
+SELECT seller_state, customer_state, CAST(count(DISTINCT order_id) AS BIGINT) AS num_orders,
+       CAST(count(*) AS BIGINT) AS items_sold, {money("sum(price)")} AS revenue,
+       {exact_ratio("sum(days) FILTER (WHERE first_of_lane)",
+                    "count(days) FILTER (WHERE first_of_lane)")} AS avg_delivery_days
+FROM (
+  SELECT i.order_id, i.price, s.state AS seller_state, c.state AS customer_state, o.days,
+         row_number() OVER (PARTITION BY i.order_id, s.state) = 1 AS first_of_lane
+  FROM fact_order_items i
+  JOIN dim_sellers s ON s.seller_id = i.seller_id
+  JOIN (SELECT r.order_id, r.customer_id,
+               datediff('day', d.date, CAST(r.order_delivered_customer_date AS DATE)) AS days
+        FROM revenue_orders r JOIN dim_date d ON d.date_id = r.order_purchase_date_id) o
+    ON o.order_id = i.order_id
+  JOIN dim_customers c ON c.customer_id = o.customer_id)
+GROUP BY seller_state, customer_state
+ORDER BY revenue DESC NULLS LAST, seller_state NULLS LAST, customer_state NULLS LAST
+""")

@@ -69,6 +69,7 @@ CASES = {
     "late_delivery_review_gap": (jobs.late_delivery_review_gap,
                                  M.LATE_DELIVERY_REVIEW_GAP_SQL),
     "category_delivery_time": (jobs.category_delivery_time, M.CATEGORY_DELIVERY_TIME_SQL),
+    "seller_state_flows": (jobs.seller_state_flows, M.SELLER_STATE_FLOWS_SQL),
     "customer_cohorts": (jobs.customer_cohorts, M.CUSTOMER_COHORTS_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),

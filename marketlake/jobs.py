@@ -189,6 +189,10 @@ def seller_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.seller_state_flows(_star(spark, data_dir))
 
 
+def installment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.installment_mix_by_month(_star(spark, data_dir))
+
+
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.seller_performance(_star(spark, data_dir))
 

@@ -565,3 +565,34 @@ def seller_state_flows(star: Star) -> DataFrame:
                          exact_mean("sd", "nd").alias("avg_delivery_days"))
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_state").asc_nulls_last(),
                      F.col("customer_state").asc_nulls_last()))
+
+
+def installment_mix_by_month(star: Star) -> DataFrame:
+    """Per purchase month and payment type, any order status: payments, total
+    value, the value paid in more than one instalment and its share.
+
+    Payments of orders missing from the orders fact drop out; a payment
+    without a value counts as a payment but adds no value.  The share is
+    100 × instalment value ÷ total value, rounded once; null when the total
+    is zero or null.  Columns: order_month, payment_type, n_payments,
+    total_value, installment_value, installment_value_pct; months ascending,
+    then total value descending, then type.
+    """
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"), "year_month")
+    orders = star.fact_orders.select("order_id", "order_purchase_date_id").join(
+        dates, "order_purchase_date_id")
+    value = F.col("payment_value")
+    per_month = (star.fact_payments
+                 .select("order_id", "payment_type", "payment_installments", "payment_value")
+                 .join(orders, "order_id")
+                 .groupBy(F.col("year_month").alias("order_month"), "payment_type")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("tv"),
+                      F.coalesce(F.sum(F.when(F.col("payment_installments") > 1, value)),
+                                 F.lit(0)).alias("iv")))
+    return (per_month.select("order_month", "payment_type",
+                             F.col("n").cast("long").alias("n_payments"),
+                             round_money("tv").alias("total_value"),
+                             round_money("iv").alias("installment_value"),
+                             exact_percent("iv", "tv").alias("installment_value_pct"))
+            .orderBy("order_month", F.col("total_value").desc_nulls_last(),
+                     F.col("payment_type").asc_nulls_last()))

@@ -298,3 +298,18 @@ FROM (
 GROUP BY seller_state, customer_state
 ORDER BY revenue DESC NULLS LAST, seller_state NULLS LAST, customer_state NULLS LAST
 """)
+
+INSTALLMENT_MIX_BY_MONTH_SQL = over_star(f"""
+SELECT d.year_month AS order_month, p.payment_type, CAST(count(*) AS BIGINT) AS n_payments,
+       {money("sum(p.payment_value)")} AS total_value,
+       {money("coalesce(sum(p.payment_value) FILTER (WHERE p.payment_installments > 1), 0)")}
+         AS installment_value,
+       {exact_ratio("100 * coalesce(sum(p.payment_value) "
+                    "FILTER (WHERE p.payment_installments > 1), 0)",
+                    "sum(p.payment_value)")} AS installment_value_pct
+FROM fact_payments p
+JOIN fact_orders o ON o.order_id = p.order_id
+JOIN dim_date d ON d.date_id = o.order_purchase_date_id
+GROUP BY d.year_month, p.payment_type
+ORDER BY order_month, total_value DESC NULLS LAST, p.payment_type NULLS LAST
+""")

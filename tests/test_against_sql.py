@@ -70,6 +70,8 @@ CASES = {
                                  M.LATE_DELIVERY_REVIEW_GAP_SQL),
     "category_delivery_time": (jobs.category_delivery_time, M.CATEGORY_DELIVERY_TIME_SQL),
     "seller_state_flows": (jobs.seller_state_flows, M.SELLER_STATE_FLOWS_SQL),
+    "installment_mix_by_month": (jobs.installment_mix_by_month,
+                                 M.INSTALLMENT_MIX_BY_MONTH_SQL),
     "customer_cohorts": (jobs.customer_cohorts, M.CUSTOMER_COHORTS_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),

@@ -193,6 +193,11 @@ def installment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.installment_mix_by_month(_star(spark, data_dir))
 
 
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = cleaning.clean_reviews(_raw(spark, data_dir)["raw_order_reviews"])
+    return metrics.review_response_time(_star(spark, data_dir), reviews)
+
+
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.seller_performance(_star(spark, data_dir))
 

@@ -596,3 +596,34 @@ def installment_mix_by_month(star: Star) -> DataFrame:
                              exact_percent("iv", "tv").alias("installment_value_pct"))
             .orderBy("order_month", F.col("total_value").desc_nulls_last(),
                      F.col("payment_type").asc_nulls_last()))
+
+
+RESPONSE_WINDOW_HOURS = 48
+
+
+def review_response_time(star: Star, reviews: DataFrame,
+                         window_hours: int = RESPONSE_WINDOW_HOURS) -> DataFrame:
+    """Per purchase month of the reviewed order: reviews with both a creation
+    and an answer time, mean hours from creation to answer, and the share
+    answered within ``window_hours``.
+
+    Durations are exact microsecond differences; the mean is rounded once to
+    two places and negative durations are kept.  Reviews of orders missing
+    from the orders fact drop out.  Columns: order_month, n_reviews,
+    avg_response_hours, pct_answered_in_window; months ascending.
+    """
+    orders = star.fact_orders.select("order_id", "order_purchase_date_id")
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"), "year_month")
+    micros = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"),
+                              F.col("review_answer_timestamp"))
+    timed = (reviews.select("order_id", micros.alias("us")).filter(F.col("us").isNotNull())
+             .join(orders, "order_id").join(dates, "order_purchase_date_id"))
+    monthly = timed.groupBy(F.col("year_month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("us").cast("decimal(38,0)")).alias("su"),  # a long sum could overflow
+        F.count_if(F.col("us") <= window_hours * 3_600_000_000).alias("nw"))
+    return (monthly.select("order_month", F.col("n").cast("long").alias("n_reviews"),
+                           exact_ratio("su", F.col("n") * F.lit(3_600_000_000))
+                           .alias("avg_response_hours"),
+                           exact_percent("nw", "n").alias("pct_answered_in_window"))
+            .orderBy("order_month"))

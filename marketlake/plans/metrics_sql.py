@@ -313,3 +313,17 @@ JOIN dim_date d ON d.date_id = o.order_purchase_date_id
 GROUP BY d.year_month, p.payment_type
 ORDER BY order_month, total_value DESC NULLS LAST, p.payment_type NULLS LAST
 """)
+
+REVIEW_RESPONSE_TIME_SQL = over_star(f"""
+SELECT d.year_month AS order_month, CAST(count(*) AS BIGINT) AS n_reviews,
+       {exact_ratio("sum(r.us)", "count(*) * 3600000000")} AS avg_response_hours,
+       {exact_ratio("100 * count(*) FILTER (WHERE r.us <= 48 * 3600000000)", "count(*)")}
+         AS pct_answered_in_window
+FROM (SELECT order_id, epoch_us(review_answer_timestamp) - epoch_us(review_creation_date) AS us
+      FROM ({CLEAN_REVIEWS_SQL})) r
+JOIN fact_orders o ON o.order_id = r.order_id
+JOIN dim_date d ON d.date_id = o.order_purchase_date_id
+WHERE r.us IS NOT NULL
+GROUP BY d.year_month
+ORDER BY order_month
+""")

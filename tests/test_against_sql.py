@@ -72,6 +72,7 @@ CASES = {
     "seller_state_flows": (jobs.seller_state_flows, M.SELLER_STATE_FLOWS_SQL),
     "installment_mix_by_month": (jobs.installment_mix_by_month,
                                  M.INSTALLMENT_MIX_BY_MONTH_SQL),
+    "review_response_time": (jobs.review_response_time, M.REVIEW_RESPONSE_TIME_SQL),
     "customer_cohorts": (jobs.customer_cohorts, M.CUSTOMER_COHORTS_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),

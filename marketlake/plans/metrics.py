@@ -478,7 +478,8 @@ def late_delivery_review_gap(star: Star, reviews: DataFrame) -> DataFrame:
     avg_score_late, n_on_time_reviews, avg_score_on_time, score_gap; months
     ascending.
     """
-    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    delivered = F.col("order_delivered_customer_date")
+    estimated = F.col("order_estimated_delivery_date")
     dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"), "year_month")
     orders = (star.fact_orders.filter(delivered.isNotNull() & estimated.isNotNull())
               .join(dates, "order_purchase_date_id")

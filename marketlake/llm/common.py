@@ -87,33 +87,43 @@ def label_links(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return label
 
 
-def connected_components(links: DataFrame, rounds: int = 60) -> DataFrame:
+def solve_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace the links of one part by a link from each node to the smallest one it reaches there."""
+    links = pd.concat([pd.DataFrame({"a": [], "b": []}, dtype="int64"), *batches])
+    nodes, places = np.unique(links.to_numpy("int64").ravel(), return_inverse=True)
+    label = label_links(len(nodes), places[0::2], places[1::2])
+    yield pd.DataFrame({"a": nodes, "b": nodes[label]})[label != np.arange(len(nodes))]
+
+
+def connected_components(links: DataFrame, part_rows: int = 1_000_000, rounds: int = 60) -> DataFrame:
     """Map each linked node to the smallest node it reaches: columns ``node``, ``component``.
 
-    ``links`` has columns ``a`` and ``b``.  Each round points every neighbour larger than a
-    node at that node's smallest neighbour, then does the same for the smaller ones; the links
-    shrink to stars in a number of rounds that grows with the logarithm of the longest chain.
-    Every round is written to the shared folder, so that a lost executor repeats one round only.
+    ``links`` has integer columns ``a`` and ``b``; a component's smallest node has no row.  Each
+    round deals the links at random into parts of about ``part_rows`` and solves every part in a
+    task of its own.  As long as there are several parts, all neighbours of a node are then pointed
+    at the smallest of them, first the larger and then the smaller ones, which brings the parts
+    together.  Every round is written to the shared folder, so that a lost executor repeats one
+    round only.
     """
-    links = staged(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    seen = None
+    links = staged(links.where("a <> b").distinct(), "links")
     for _ in range(rounds):
+        parts = max(1, -(-links.count() // part_rows))
+        dealt = links.coalesce(1) if parts == 1 else links.repartition(parts)
+        links = staged(dealt.select("a", "b").mapInPandas(solve_part, "a long, b long"), "links")
+        if parts == 1:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = staged(small.unionAll(low.select("a", F.col("low").alias("b")))
-                       .where("a <> b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
-    else:
-        raise RuntimeError(f"components did not settle in {rounds} rounds")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        linked = staged(small.unionAll(low).where("a <> b").distinct(), "links")
+        # Settled: every node has one link, to a node without a link of its own.
+        if linked.groupBy("a").count().where("count > 1").isEmpty() and \
+                linked.join(linked.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+            return linked.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        links = linked
+    raise RuntimeError(f"components did not settle in {rounds} rounds")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import base64
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -135,7 +136,7 @@ class WordScores(dict):
         """Summed log probabilities of each text per language; None without letters."""
         texts = [LETTERS.findall(t.lower()) for t in texts]
         words = set().union(*texts)
-        new = list(words - self.keys())
+        new = list(filterfalse(self.__contains__, words))
         if len(self) + len(new) > self.limit:
             self.clear()
             new = list(words)

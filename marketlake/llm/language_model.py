@@ -24,6 +24,12 @@ from marketlake.llm.packing import encoder
 END = 1  # the id that ends a text; one more than the largest id starts it
 WINDOW, STRIDE, WIDTH = 32, 24, 16
 CAUSAL = np.tril(np.ones((WINDOW, WINDOW), "float32"))
+ONES = np.ones((WINDOW, 1), "float32")
+
+
+def times(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Multiply every place of some windows by a matrix, in one product."""
+    return (windows.reshape(-1, windows.shape[2]) @ matrix).reshape(*windows.shape[:2], -1)
 
 
 @dataclass
@@ -43,20 +49,27 @@ class AttentionModel:
         """Class scores for every place of some windows, and what the backward pass needs."""
         w = self.weights
         x = w["unit"][units] + w["place"]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        attention = np.exp(np.clip(q @ k.transpose(0, 2, 1), -30, 30)) * CAUSAL
-        total = attention.sum(axis=2, keepdims=True)
+        q, k, v = (times(x, w[name]) for name in ("query", "key", "value"))
+        attention = q @ k.transpose(0, 2, 1)
+        np.minimum(attention, 30, out=attention)
+        np.exp(attention, out=attention)
+        attention *= CAUSAL
+        total = times(attention, ONES)
         context = attention @ v / total
-        state = np.tanh(x + context @ w["mix"])
-        return state @ w["out"] + w["bias"], (x, q, k, v, attention, total, context, state)
+        state = np.tanh(x + times(context, w["mix"]))
+        scores = times(state, w["out"])
+        scores += w["bias"]
+        return scores, (x, q, k, v, attention, total, context, state)
 
-    def log_chance(self, ids: np.ndarray, previous: np.ndarray, at_once: int = 256) -> np.ndarray:
+    def log_chance(self, ids: np.ndarray, previous: np.ndarray, at_once: int = 128) -> np.ndarray:
         """Natural log probability of ``ids[window, place]`` after ``previous`` up to that place."""
         out = np.empty(ids.shape, "float32")
         for k in range(0, len(ids), at_once):
             scores, _ = self.forward(self.unit[previous[k:k + at_once]])
-            wanted = self.group[ids[k:k + at_once], None]
-            out[k:k + at_once] = np.take_along_axis(scores, wanted, 2)[:, :, 0] - np.log(np.exp(scores).sum(axis=2))
+            wanted = self.group[ids[k:k + at_once]][:, :, None]
+            found = np.take_along_axis(scores, wanted, 2)[:, :, 0]
+            np.exp(scores, out=scores)
+            out[k:k + at_once] = found - np.log(times(scores, np.ones((scores.shape[2], 1), "float32"))[:, :, 0])
         return out + self.within[ids]
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -158,13 +171,12 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, id_column: str
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
-                rows = []
-                for text in part["text"]:
-                    found = text.encode().split()
-                    logs = list(map(known.get, found))
-                    rare = [w.decode() for w, x in zip(found, logs) if x is None]
-                    rows.append((len(found) + 1, len(found) - len(rare), sum(filter(None, logs)), rare))
-                ids = [np.frombuffer(x + end, "<u4") for x in encoder(path).encode(part["text"].tolist())]
+                texts, rows = [t.encode().split() for t in part["text"]], []
+                for words in texts:
+                    logs = list(map(known.get, words))
+                    rare = [w.decode() for w, x in zip(words, logs) if x is None]
+                    rows.append((len(words) + 1, len(words) - len(rare), sum(filter(None, logs)), rare))
+                ids = [np.frombuffer(x + end, "<u4") for x in encoder(path).encode_chunks(texts)]
                 out = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "frequent_log", "rare"])
                 yield out.assign(doc_id=part["doc_id"].to_numpy(), score=model.score(ids))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,14 @@ from marketlake.llm.common import staged
 
 
 class ChunkEncoder(dict):
-    """Token ids of text between spaces, as the bytes of 32-bit integers; a bounded cache.
+    """Token ids of UTF-8 text between ASCII spaces, as the bytes of 32-bit integers; a bounded cache.
 
     It serves vocabularies that never merge across white space: their ids for a text are those of
     its chunks in a row.  New chunks are encoded many at a time: plain words end where an id that
     ends a word stands, other chunks have a mark between them.
     """
 
-    MARK = "\x02"
+    MARK = b"\x02"
 
     def __init__(self, path: str, cached_chunks: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
@@ -45,36 +46,39 @@ class ChunkEncoder(dict):
         if len(self.mark) != 1:
             raise ValueError(f"{path} has no single id for the mark between chunks")
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
 
-    def __missing__(self, chunk: str) -> bytes:
+    def __missing__(self, chunk: bytes) -> bytes:
         return self._ids(chunk).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        chunks = [t.replace("\n", " ").split(" ") for t in texts]
+        return self.encode_chunks([t.encode().split() for t in texts])
+
+    def encode_chunks(self, chunks: list[list[bytes]]) -> list[bytes]:
+        """The ids of texts that are cut into chunks already."""
         seen = set().union(*chunks)
-        new = seen - self.keys()
+        new = set(filterfalse(self.__contains__, seen))
         if len(self) + len(new) > self.cached_chunks:
             self.clear()
             new = seen
         # One capital letter turns into a letter and a separate dot when it is lower-cased.
-        words = [c for c in new if c.isalpha() and "\u0130" not in c]
+        words = [c for c in new if (t := c.decode()).isalpha() and "\u0130" not in t]
         others = [c for c in new.difference(words) if self.MARK not in c]
         for at in range(0, len(words), 2000):
             part = words[at:at + 2000]
-            ids = self._ids(" ".join(part))
+            ids = self._ids(b" ".join(part))
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             self._keep(part, ids, [0, *ends[:-1].tolist()], ends.tolist())
         for at in range(0, len(others), 2000):
             part = others[at:at + 2000]
-            ids = self._ids(f" {self.MARK} ".join(part))
+            ids = self._ids(b" \x02 ".join(part))
             marks = np.flatnonzero(ids == self.mark[0]).tolist()
             self._keep(part, ids, [0, *(m + 1 for m in marks)], [*marks, len(ids)])
         return [b"".join(map(self.__getitem__, c)) for c in chunks]
 
-    def _keep(self, chunks: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+    def _keep(self, chunks: list[bytes], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
         data = ids.tobytes()
         self.update((c, data[4 * a:4 * b]) for c, a, b in zip(chunks, starts, ends, strict=True))
 

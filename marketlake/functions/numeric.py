@@ -93,8 +93,10 @@ def exact_ratio(numerator: str | Column, denominator: str | Column, places: int
     quotient is ever rounded, however large the sums and counts.
     """
     unit = F.lit(10 ** scale)
-    num = (_col(numerator) * unit).cast(T.DecimalType(38, 0)) * F.lit(10 ** places)
-    den = (_col(denominator) * unit).cast(T.DecimalType(38, 0))
+    # Widened first: a product of integers would overflow at large counts.
+    wide = T.DecimalType(28, scale)
+    num = (_col(numerator).cast(wide) * unit).cast(T.DecimalType(38, 0)) * F.lit(10 ** places)
+    den = (_col(denominator).cast(wide) * unit).cast(T.DecimalType(38, 0))
     sign = (F.signum(num) * F.signum(den)).cast(T.DecimalType(1, 0))
     m = F.abs(num) * 2 + F.abs(den)
     h = F.abs(den) * 2

@@ -10,6 +10,8 @@ return what they published, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -378,16 +380,19 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every table of the raw namespace registered over ``data_dir``."""
     from marketlake.plans.refresh import profile_namespace, register_raw_namespace
-    register_raw_namespace(spark, data_dir)
-    return profile_namespace(spark, "raw")
+    namespace = f"profile_{uuid.uuid4().hex[:12]}"  # its own, so that other runs don't show in it
+    register_raw_namespace(spark, data_dir, namespace)
+    return profile_namespace(spark, namespace)
 
 
 ORDERS_BY_STATUS_SQL = """
-SELECT o.order_status, count(*) AS n_items, sum(i.price) AS revenue,
-       count(DISTINCT r.review_id) AS n_reviews
+SELECT o.order_status, sum(i.n_items) AS n_items, sum(i.revenue) AS revenue,
+       coalesce(sum(r.n_reviews), 0) AS n_reviews
 FROM fact_orders o
-JOIN fact_order_items i ON i.order_id = o.order_id
-LEFT JOIN raw_order_reviews r ON r.order_id = o.order_id
+JOIN (SELECT order_id, count(*) AS n_items, sum(price) AS revenue
+      FROM fact_order_items GROUP BY order_id) i ON i.order_id = o.order_id
+LEFT JOIN (SELECT order_id, count(DISTINCT review_id) AS n_reviews
+           FROM raw_order_reviews GROUP BY order_id) r ON r.order_id = o.order_id
 GROUP BY o.order_status
 ORDER BY revenue DESC, o.order_status
 """

@@ -80,8 +80,12 @@ def profile_nulls(df: DataFrame, table: str) -> DataFrame:
                  F.lit(f.dataType.simpleString()).alias("dtype"))
         for i, f in enumerate(fields)])
     rows = wide.select("_rows", F.inline(entries))
-    pct = F.bround(F.try_divide(F.col("null_count").cast(T.DecimalType(38, 0)) * 100,
-                                F.col("_rows").cast(T.DecimalType(38, 0))), 2).cast("double")
+    # Hundredths of a per cent as a whole quotient and a remainder, so that only one rounding happens.
+    pct = F.expr("""case when _rows > 0 then
+        ((null_count * 10000) div _rows + case
+            when 2 * ((null_count * 10000) % _rows) > _rows then 1
+            when 2 * ((null_count * 10000) % _rows) = _rows then ((null_count * 10000) div _rows) % 2
+            else 0 end) / 100D end""")
     return (rows.select(F.lit(table).alias("table_name"), "column_name", "null_count",
                         pct.alias("null_pct"), "dtype")
             .orderBy(F.col("null_count").desc(), F.col("column_name")))

@@ -495,10 +495,10 @@ def late_delivery_review_gap(star: Star, reviews: DataFrame) -> DataFrame:
     out = monthly.select("order_month", F.col("nl").cast("long").alias("n_late_reviews"),
                          exact_mean("sl", "cl").alias("avg_score_late"),
                          F.col("no").cast("long").alias("n_on_time_reviews"),
-                         exact_mean("so", "co").alias("avg_score_on_time"))
-    return (out.withColumn("score_gap", (F.col("avg_score_on_time") - F.col("avg_score_late"))
-                           .cast("decimal(22,2)"))
-            .orderBy("order_month"))
+                         exact_mean("so", "co").alias("avg_score_on_time"),
+                         exact_ratio(F.col("so") * F.col("cl") - F.col("sl") * F.col("co"),
+                                     F.col("cl") * F.col("co")).alias("score_gap"))
+    return out.orderBy("order_month")
 
 
 def category_delivery_time(star: Star) -> DataFrame:

@@ -244,15 +244,18 @@ ORDER BY n_reviews DESC, c.seller_id NULLS LAST
 """)
 
 LATE_DELIVERY_REVIEW_GAP_SQL = over_star(f"""
-SELECT *, CAST(avg_score_on_time - avg_score_late AS DECIMAL(22,2)) AS score_gap
-FROM (
+SELECT * FROM (
   SELECT d.year_month AS order_month,
          CAST(count(*) FILTER (WHERE o.late) AS BIGINT) AS n_late_reviews,
          {exact_ratio("sum(r.review_score) FILTER (WHERE o.late)",
                       "count(r.review_score) FILTER (WHERE o.late)")} AS avg_score_late,
          CAST(count(*) FILTER (WHERE NOT o.late) AS BIGINT) AS n_on_time_reviews,
          {exact_ratio("sum(r.review_score) FILTER (WHERE NOT o.late)",
-                      "count(r.review_score) FILTER (WHERE NOT o.late)")} AS avg_score_on_time
+                      "count(r.review_score) FILTER (WHERE NOT o.late)")} AS avg_score_on_time,
+         {exact_ratio("(sum(r.review_score) FILTER (WHERE NOT o.late) * count(r.review_score) FILTER (WHERE o.late)"
+                      " - sum(r.review_score) FILTER (WHERE o.late) * count(r.review_score) FILTER (WHERE NOT o.late))",
+                      "(count(r.review_score) FILTER (WHERE o.late) * count(r.review_score) FILTER (WHERE NOT o.late))")}
+           AS score_gap
   FROM ({CLEAN_REVIEWS_SQL}) r
   JOIN (SELECT order_id, order_purchase_date_id,
                CAST(order_delivered_customer_date AS DATE)

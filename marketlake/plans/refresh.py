@@ -11,6 +11,8 @@ replace their tables and the star load is an idempotent upsert.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,27 +73,30 @@ def null_report(spark: SparkSession, namespace: str = RAW_NAMESPACE) -> DataFram
 
 
 class _Progress:
-    def __init__(self, store: TableStore):
-        self.store = store
+    """Which stages one run has finished; another run starts from nothing."""
+
+    def __init__(self, store: TableStore, run_id: str):
+        self.store, self.run_id = store, run_id
 
     def done(self, stage: str) -> bool:
-        return self.store.exists(f"_progress_{stage}")
+        return self.store.exists(f"{self.run_id}_{stage}")
 
     def mark(self, stage: str, n_rows: int) -> None:
         df = self.store.spark.createDataFrame([(stage, n_rows)], "stage string, n_rows long")
-        self.store.publish(f"_progress_{stage}", df)
+        self.store.publish(f"{self.run_id}_{stage}", df)
 
     def rows(self, stage: str) -> int | None:
         if not self.done(stage):
             return None
-        return self.store.read(f"_progress_{stage}").first()["n_rows"]
+        return self.store.read(f"{self.run_id}_{stage}").first()["n_rows"]
 
 
-def full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str | None = None) -> DataFrame:
     """Land, profile, clean, load the star, publish views and verify; resumable.
 
     ``data_dir`` holds the raw sources as ``<table>.parquet``; everything the
-    run publishes lives under ``root``.  Returns one row per stage (stage,
+    run publishes lives under ``root``.  A run that stopped goes on where it was when
+    it is started again with its ``run_id``; any other run does all the work.  Returns one row per stage (stage,
     status, n_rows) followed by the verification verdicts as stages named
     'verify:<check>'.
     """
@@ -99,7 +104,7 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     quality = TableStore(spark, f"{root}/quality")
     clean_store = TableStore(spark, f"{root}/clean")
     star_store = TableStore(spark, f"{root}/star", namespace=load.STAR_NAMESPACE)
-    progress = _Progress(TableStore(spark, f"{root}/_progress"))
+    progress = _Progress(TableStore(spark, f"{root}/_progress"), run_id or uuid.uuid4().hex)
     report: list[tuple] = []
 
     def run(stage: str, body) -> None:

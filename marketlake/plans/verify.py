@@ -171,8 +171,7 @@ VERDICT_SCHEMA = T.StructType([
 
 
 def _describe(exc: BaseException) -> str:
-    text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-    return text[:2000]
+    return "".join(traceback.format_exception_only(type(exc), exc)).strip()
 
 
 def verify_metrics(spark: SparkSession, star: Star) -> DataFrame:
@@ -183,6 +182,12 @@ def verify_metrics(spark: SparkSession, star: Star) -> DataFrame:
     verdict rows are collected.  Columns: check_name, passed, n, detail.
     """
     verdicts: list[tuple] = []
+    try:
+        totals = control_totals(star).first()
+        verdicts.append(("control_totals", totals["n_items"] > 0, totals["n_items"],
+                         None if totals["n_items"] > 0 else "the star holds no items"))
+    except Exception as exc:  # a failed check is recorded, not raised
+        verdicts.append(("control_totals", False, None, _describe(exc)))
     try:
         orphan = orphan_items(star).first()
         verdicts.append(("orphan_items", not orphan["is_issue"], orphan["n_orphan_items"],

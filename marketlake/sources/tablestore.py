@@ -17,7 +17,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
+#: An empty file in a version's folder that makes the version readable.  It is never changed or
+#: removed, so a load that stops at any moment leaves the earlier version published.
+MARKER = "_PUBLISHED"
 
 
 class ValidationError(RuntimeError):
@@ -47,30 +49,9 @@ class TableStore:
         p = self._Path(path)
         return p, p.getFileSystem(self._conf)
 
-    def _read_text(self, path: str) -> str | None:
+    def _exists(self, path: str) -> bool:
         p, fs = self._fs(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def _write_text(self, path: str, text: str) -> None:
-        """Write a one-line file atomically: a temporary file renamed over the target."""
-        p, fs = self._fs(path)
-        tmp = self._Path(f"{path}.tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if fs.exists(p):
-            fs.delete(p, False)
-        fs.rename(tmp, p)
+        return fs.exists(p)
 
     def _versions(self, table: str) -> list[int]:
         p, fs = self._fs(f"{self.root}/{table}")
@@ -89,8 +70,11 @@ class TableStore:
 
     def current_path(self, table: str) -> str | None:
         """Folder of the published version, or None when the table was never published."""
-        name = self._read_text(f"{self.root}/{table}/{POINTER}")
-        return f"{self.root}/{table}/{name.strip()}" if name else None
+        for version in reversed(self._versions(table)):
+            path = f"{self.root}/{table}/v{version:06d}"
+            if self._exists(f"{path}/{MARKER}"):
+                return path
+        return None
 
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
@@ -112,11 +96,10 @@ class TableStore:
         """Write ``df`` as a new version, validate the written rows, then publish it.
 
         ``validate`` receives the written version and returns violation texts;
-        any violation raises :class:`ValidationError` and the pointer keeps
-        naming the earlier version.  Returns the published folder.
+        any violation raises :class:`ValidationError` and the earlier version
+        stays published.  Returns the published folder.
         """
         versions = self._versions(table)
-        current = self.current_path(table)
         version = (versions[-1] if versions else 0) + 1
         name = f"v{version:06d}"
         path = f"{self.root}/{table}/{name}"
@@ -126,15 +109,21 @@ class TableStore:
             violations = validate(written)
             if violations:
                 raise ValidationError(table, violations)
-        self._write_text(f"{self.root}/{table}/{POINTER}", name)
-        self._register(table, path, replacing=current is not None)
+        marker, fs = self._fs(f"{path}/{MARKER}")
+        fs.create(marker, False).close()
+        self._register(table, path)
         return path
 
-    def _register(self, table: str, path: str, replacing: bool) -> None:
+    def _register(self, table: str, path: str) -> None:
+        """Point the catalog table at a version; a new schema needs a new catalog entry."""
         if not self.namespace:
             return
         ident = f"`{self.namespace}`.`{table}`"
-        if self.spark.catalog.tableExists(f"{self.namespace}.{table}"):
+        known = self.spark.catalog.tableExists(f"{self.namespace}.{table}")
+        if known and self.spark.table(ident).schema != self.spark.read.parquet(path).schema:
+            self.spark.sql(f"DROP TABLE {ident}")
+            known = False
+        if known:
             self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {ident}")
         else:
@@ -145,4 +134,4 @@ class TableStore:
         for t in tables:
             path = self.current_path(t)
             if path:
-                self._register(t, path, replacing=True)
+                self._register(t, path)

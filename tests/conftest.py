@@ -6,19 +6,11 @@ environment variable TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from marketlake.session import local_session
 
-
-def data_root() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder holding the sf0.001 table folder", 2)
-    return Path(root)
+from table_folders import data_root
 
 
 @pytest.fixture(scope="session")

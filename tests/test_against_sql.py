@@ -23,7 +23,7 @@ from marketlake.plans import star_sql as S
 from marketlake.plans import verify_sql as V
 from marketlake.sources.raw import RAW_TABLES
 
-from conftest import data_root
+from table_folders import data_root
 
 CASES = {
     "geo_centroids": (jobs.geo_centroids, S.GEO_CENTROIDS_SQL),

@@ -241,3 +241,13 @@ def test_staged_inputs_equal_the_cleaned_tables(spark):
         a, b = getattr(cleaned, name), getattr(copy, name)
         assert a.schema.simpleString() == b.schema.simpleString()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stopped_publish_keeps_the_earlier_version(spark):
+    """A version without its marker, as a stopped load leaves it, is not read."""
+    table = _store(spark, "stopped")
+    table.publish("t", spark.createDataFrame([(1,), (2,)], "id long"))
+    spark.createDataFrame([(9,)], "id long").write.parquet(f"{table.table_path('t')}/v000002")
+    assert sorted(r["id"] for r in table.read("t").collect()) == [1, 2]
+    table.publish("t", table.read("t").unionAll(spark.createDataFrame([(3,)], "id long")))
+    assert sorted(r["id"] for r in table.read("t").collect()) == [1, 2, 3]

@@ -73,15 +73,16 @@ def reference_violations(child: DataFrame, column: str, parent: DataFrame, paren
                          name: str) -> DataFrame:
     """Child rows whose non-null value matches no parent value exactly; nulls pass.
 
-    The parent keys are deduplicated before the anti join; Spark broadcasts them
-    at run time only when the measured size is small, else it shuffles both
-    sides.  Columns: reference, n_violations, passed.
+    Both sides are reduced to one row per value before the anti join, so a value
+    held by a large share of the child rows is counted map-side.  Spark
+    broadcasts the parent keys at run time only when the measured size is small,
+    else it shuffles both sides.  Columns: reference, n_violations, passed.
     """
     keys = parent.select(F.col(parent_column).alias("_ref")).dropDuplicates()
-    orphans = (child.select(F.col(column).alias("_ref"))
-               .filter(F.col("_ref").isNotNull())
+    orphans = (child.filter(F.col(column).isNotNull())
+               .groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("n"))
                .join(keys, "_ref", "left_anti"))
-    return (orphans.agg(F.count(F.lit(1)).cast("long").alias("n_violations"))
+    return (orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_violations"))
             .select(F.lit(name).alias("reference"), "n_violations",
                     (F.col("n_violations") == 0).alias("passed")))
 

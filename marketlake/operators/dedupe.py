@@ -5,11 +5,6 @@ both need an explicit order: ``_ingest_seq``, stamped at landing.  The filter
 on ``row_number() == 1`` lets Spark insert a partial per-key limit before the
 shuffle, so a key holding a large share of the rows is cut down map-side and
 never reaches one task whole.
-
-``cluster_by`` names a leading part of a composite key to cluster the kept
-rows by: after the pick they are shuffled once more, already cut to one row
-per key, so the items and payments of an order land in one partition and the
-per-order sums and joins on order_id that follow need no further shuffle.
 """
 
 from __future__ import annotations
@@ -22,21 +17,16 @@ from pyspark.sql import functions as F
 ARRIVAL = "_ingest_seq"
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order_col: str, first: bool,
-          cluster_by: Sequence[str] | None = None) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order_col: str, first: bool) -> DataFrame:
     order = F.col(order_col).asc_nulls_last() if first else F.col(order_col).desc_nulls_last()
     w = Window.partitionBy(*keys).orderBy(order)
-    picked = (df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1)
-              .drop("_pick"))
-    # Clustering after the pick keeps the map-side limit ahead of the first
-    # shuffle; clustering before it would send every copy of a hot key to one task.
-    return picked.repartition(*cluster_by) if cluster_by else picked
+    return (df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1)
+            .drop("_pick"))
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = ARRIVAL,
-               cluster_by: Sequence[str] | None = None) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order_col: str = ARRIVAL) -> DataFrame:
     """One row per key: the one with the lowest ``order_col`` (rows equal in it are copies)."""
-    return _pick(df, keys, order_col, first=True, cluster_by=cluster_by)
+    return _pick(df, keys, order_col, first=True)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_col: str = ARRIVAL) -> DataFrame:

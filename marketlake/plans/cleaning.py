@@ -105,7 +105,7 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
 
 def clean_order_items(raw_order_items: DataFrame) -> DataFrame:
     """One row per (order_id, order_item_id) (first received), shipping limit parsed."""
-    first = keep_first(raw_order_items, ["order_id", "order_item_id"], cluster_by=["order_id"])
+    first = keep_first(raw_order_items, ["order_id", "order_item_id"])
     return first.select("order_id", "order_item_id", "product_id", "seller_id",
                         parse_timestamp("shipping_limit_date").alias("shipping_limit_date"),
                         "price", "freight_value")
@@ -113,8 +113,7 @@ def clean_order_items(raw_order_items: DataFrame) -> DataFrame:
 
 def clean_payments(raw_order_payments: DataFrame) -> DataFrame:
     """One row per (order_id, payment_sequential) (first received); values as stored."""
-    first = keep_first(raw_order_payments, ["order_id", "payment_sequential"],
-                       cluster_by=["order_id"])
+    first = keep_first(raw_order_payments, ["order_id", "payment_sequential"])
     return first.select("order_id", "payment_sequential", "payment_type",
                         "payment_installments", "payment_value")
 
@@ -123,10 +122,9 @@ def clean_reviews(raw_order_reviews: DataFrame) -> DataFrame:
     """One row per (review_id, order_id) (first received), dates parsed leniently.
 
     A review filed on two orders counts once for each; an order may keep two
-    reviews.  Title and message are kept whole and as stored.  Rows are
-    clustered by order_id, so joins to the orders fact reuse the partitioning.
+    reviews.  Title and message are kept whole and as stored.
     """
-    first = keep_first(raw_order_reviews, ["review_id", "order_id"], cluster_by=["order_id"])
+    first = keep_first(raw_order_reviews, ["review_id", "order_id"])
     return first.select("review_id", "order_id", "review_score", "review_comment_title",
                         "review_comment_message",
                         parse_timestamp("review_creation_date").alias("review_creation_date"),

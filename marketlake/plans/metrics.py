@@ -359,10 +359,10 @@ def seller_performance(star: Star) -> DataFrame:
     """Per seller, over revenue orders: orders, items, revenue, mean delivery days
     and the share of delivered orders that arrived after the estimate.
 
-    Items are first summed per (order, seller); since the items fact is
-    clustered by order, that sum and the join to the orders need no shuffle,
-    and the final per-seller aggregate is partial map-side, so a seller holding
-    a large share of the items never reaches one task whole.  Delivery days run
+    Items are clustered by order once, which serves both their sum per (order,
+    seller) and the join to the orders.  The final per-seller aggregate is
+    partial map-side, so a seller holding a large share of the items never
+    reaches one task whole.  Delivery days run
     from purchase day to delivery day over orders with a delivery date; an
     order is late when its delivery day is after its estimated day (orders
     without an estimate do not count toward the share).  Columns: seller_id,
@@ -376,7 +376,8 @@ def seller_performance(star: Star) -> DataFrame:
         "order_id",
         days_between("purchase_date", delivered).alias("days"),
         (days_between(delivered, "order_estimated_delivery_date") < 0).alias("late"))
-    per_seller_order = star.fact_order_items.groupBy("order_id", "seller_id").agg(
+    items = star.fact_order_items.select("order_id", "seller_id", "price").repartition("order_id")
+    per_seller_order = items.groupBy("order_id", "seller_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("rev"))
     per_seller = (per_seller_order.join(orders, "order_id")
                   .groupBy("seller_id")
@@ -400,21 +401,24 @@ def customer_cohorts(star: Star) -> DataFrame:
 
     Orders without items count, as in the repeat rate.  Each person is reduced
     to a first and a last month by a partial aggregate, so a very frequent
-    account is cut down map-side.  Columns: cohort_month, customers,
-    returning_customers, returning_pct; months ascending.
+    account is cut down map-side; months are numbers there, which Spark can
+    aggregate by hash.  Columns: cohort_month, customers, returning_customers,
+    returning_pct; months ascending.
     """
     orders = revenue_orders(star.fact_orders).select("customer_id", "order_purchase_date_id")
-    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"), "year_month")
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"),
+                                 F.expr("date_id div 100").alias("month_id"))
     people = (orders.join(star.dim_customers.select("customer_id", "customer_unique_id"),
                           "customer_id")
               .join(dates, "order_purchase_date_id")
               .groupBy("customer_unique_id")
-              .agg(F.min("year_month").alias("first_month"),
-                   F.max("year_month").alias("last_month")))
-    cohorts = people.groupBy(F.col("first_month").alias("cohort_month")).agg(
+              .agg(F.min("month_id").alias("first_month"),
+                   F.max("month_id").alias("last_month")))
+    cohorts = people.groupBy("first_month").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("last_month") > F.col("first_month")).alias("r"))
-    return (cohorts.select("cohort_month", F.col("n").cast("long").alias("customers"),
+    month = F.format_string("%04d-%02d", F.expr("first_month div 100"), F.col("first_month") % 100)
+    return (cohorts.select(month.alias("cohort_month"), F.col("n").cast("long").alias("customers"),
                            F.col("r").cast("long").alias("returning_customers"),
                            exact_percent("r", "n").alias("returning_pct"))
             .orderBy("cohort_month"))
@@ -446,7 +450,7 @@ def review_scores_by_category(star: Star, reviews: DataFrame) -> DataFrame:
     score_5; most reviews first, then category.
     """
     key = "product_category_name_english"
-    categories = (star.fact_order_items.select("order_id", "product_id")
+    categories = (star.fact_order_items.select("order_id", "product_id").distinct()
                   .join(star.dim_products.select("product_id", key), "product_id")
                   .select("order_id", key).dropDuplicates(["order_id", key]))
     return _review_scores_by(reviews, categories, key)
@@ -457,11 +461,11 @@ def seller_review_scores(star: Star, reviews: DataFrame) -> DataFrame:
     and the count of each score, whatever the order status.
 
     Each review counts once for every distinct seller of its order's items.
-    The (order, seller) pairs come from the items fact, which is clustered by
-    order, so they are formed without a shuffle.  Columns: seller_id,
+    Items are clustered by order once, which serves both the distinct (order,
+    seller) pairs and the join to the reviews.  Columns: seller_id,
     n_reviews, avg_score, score_1 to score_5; most reviews first, then seller.
     """
-    sellers = (star.fact_order_items.select("order_id", "seller_id")
+    sellers = (star.fact_order_items.select("order_id", "seller_id").repartition("order_id")
                .dropDuplicates(["order_id", "seller_id"]))
     return _review_scores_by(reviews, sellers, "seller_id")
 
@@ -513,7 +517,7 @@ def category_delivery_time(star: Star) -> DataFrame:
     median_delivery_days; slowest mean first, then category.
     """
     key = "product_category_name_english"
-    categories = (star.fact_order_items.select("order_id", "product_id")
+    categories = (star.fact_order_items.select("order_id", "product_id").distinct()
                   .join(star.dim_products.select("product_id", key), "product_id")
                   .select("order_id", key).dropDuplicates(["order_id", key]))
     days = _delivered_with_purchase_day(star).select(
@@ -534,18 +538,18 @@ def seller_state_flows(star: Star) -> DataFrame:
     An order counts once in every lane its items travel; its revenue is split
     by the seller state of each item.  Items whose seller, order or customer
     record is missing drop out; mean days are over orders with a delivery
-    date.  Items are first summed per (order, seller state), which needs no
-    shuffle since the items fact is clustered by order, and the per-lane
-    aggregate is partial map-side, so a lane holding most orders never
-    reaches one task whole.  Columns: seller_state, customer_state,
-    num_orders, items_sold, revenue, avg_delivery_days; revenue descending,
-    then lane.
+    date.  Items are summed per (order, seller) before they meet the sellers,
+    then per (order, seller state), and the per-lane aggregate is partial
+    map-side, so a lane holding most orders never reaches one task whole.
+    Columns: seller_state, customer_state, num_orders, items_sold, revenue,
+    avg_delivery_days; revenue descending, then lane.
     """
     sellers = star.dim_sellers.select("seller_id", F.col("state").alias("seller_state"))
-    per_order_state = (star.fact_order_items.select("order_id", "seller_id", "price")
+    per_order_state = (star.fact_order_items.groupBy("order_id", "seller_id")
+                       .agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("rev"))
                        .join(sellers, "seller_id")
                        .groupBy("order_id", "seller_state")
-                       .agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("rev")))
+                       .agg(F.sum("n_items").alias("n_items"), F.sum("rev").alias("rev")))
     dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"),
                                  F.col("date").alias("purchase_date"))
     customers = star.dim_customers.select("customer_id", F.col("state").alias("customer_state"))

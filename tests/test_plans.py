@@ -21,11 +21,14 @@ def _first(lines: list[str], *words: str) -> int:
 def test_item_dedupe_limits_each_key_before_its_first_shuffle(spark, small_dir):
     lines = _plan(jobs.clean_order_items(spark, small_dir))
     partial = _first(lines, "WindowGroupLimit", "Partial")
-    # Lines further down the text run earlier; no exchange may run before the
-    # partial limit, and the clustering by order runs after the pick.
+    # Lines further down the text run earlier; the only exchange runs between
+    # the partial and the final limit.
     assert not any("Exchange" in line for line in lines[partial:])
-    assert _first(lines, "Exchange", "REPARTITION_BY_COL") < _first(lines, "WindowGroupLimit",
-                                                                    "Final")
+    assert sum("Exchange" in line for line in lines) == 1
+
+
+def test_payment_mix_shuffles_payments_by_their_key_only(spark, small_dir):
+    assert not any("REPARTITION_BY_COL" in line for line in _plan(jobs.payment_mix(spark, small_dir)))
 
 
 def test_monthly_revenue_reads_only_the_columns_it_uses(spark, small_dir):

@@ -9,6 +9,7 @@ few sequences part-filled.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,11 +29,14 @@ class ChunkEncoder(dict):
     """Token ids of UTF-8 text between ASCII spaces, as the bytes of 32-bit integers; a bounded cache.
 
     It serves vocabularies that never merge across white space: their ids for a text are those of
-    its chunks in a row.  New chunks are encoded many at a time: plain words end where an id that
-    ends a word stands, other chunks have a mark between them.
+    its chunks in a row.  Words of ASCII letters, with any marks after them, are merged directly.
+    Other new chunks are encoded many at a time: words end where an id that ends a word stands, the
+    rest have a mark between them.
     """
 
     MARK = b"\x02"
+    #: Chunks in one call of the tokenizer; its time per chunk rises again with longer calls.
+    AT_ONCE = 200
 
     def __init__(self, path: str, cached_chunks: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
@@ -61,18 +65,28 @@ class ChunkEncoder(dict):
         seen = set().union(*chunks)
         new = set(filterfalse(self.__contains__, seen))
         if len(self) + len(new) > self.cached_chunks:
-            self.clear()
-            new = seen
+            # Common chunks are met early, so the half met last goes.
+            while len(self) > self.cached_chunks // 2:
+                self.popitem()
+            new = set(filterfalse(self.__contains__, seen))
+        merge = self.tokenizer.model.tokenize
+        plain = {c: word for c in new if (word := c.rstrip(b".,;:!?")).isalpha()}
+        for chunk, word in plain.items():
+            ids = [t.id for t in merge(word.lower().decode())]
+            if len(word) < len(chunk):
+                ids += [t.id for t in merge(chunk[len(word):].decode())]
+            self[chunk] = array("I", ids).tobytes()
+        new.difference_update(plain)
         # One capital letter turns into a letter and a separate dot when it is lower-cased.
         words = [c for c in new if (t := c.decode()).isalpha() and "\u0130" not in t]
         others = [c for c in new.difference(words) if self.MARK not in c]
-        for at in range(0, len(words), 2000):
-            part = words[at:at + 2000]
+        for at in range(0, len(words), self.AT_ONCE):
+            part = words[at:at + self.AT_ONCE]
             ids = self._ids(b" ".join(part))
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             self._keep(part, ids, [0, *ends[:-1].tolist()], ends.tolist())
-        for at in range(0, len(others), 2000):
-            part = others[at:at + 2000]
+        for at in range(0, len(others), self.AT_ONCE):
+            part = others[at:at + self.AT_ONCE]
             ids = self._ids(b" \x02 ".join(part))
             marks = np.flatnonzero(ids == self.mark[0]).tolist()
             self._keep(part, ids, [0, *(m + 1 for m in marks)], [*marks, len(ids)])

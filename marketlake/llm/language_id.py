@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 #: Runs of letters; a run of more than 32 is scored in parts of that length.
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
 UNKNOWN = "und"
+#: An odd multiplier that spreads letters over 64 bits, and the bits left of a code's first 20.
+SPREAD, LIKELY_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(44)
 
 
 def read_pieces(path: str, longest: int = 8) -> list[str]:
@@ -38,6 +40,15 @@ def read_pieces(path: str, longest: int = 8) -> list[str]:
     return list(pieces)
 
 
+def substring_codes(words: list[str], longest: int) -> Iterator[np.ndarray]:
+    """64-bit codes of the substrings of 1, 2, ... ``longest`` letters of words of one length: ``[word, start]``."""
+    letters = np.array(words).view("uint32").reshape(len(words), -1).astype("uint64")
+    codes = np.zeros_like(letters)
+    for more in range(min(longest, letters.shape[1])):
+        codes = (codes[:, :letters.shape[1] - more] + letters[:, more:]) * SPREAD
+        yield codes
+
+
 @dataclass
 class PieceModel:
     """Piece probabilities per language: ``chance[piece, language]``.
@@ -52,15 +63,28 @@ class PieceModel:
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.pieces), default=1)
+        codes = np.zeros(len(self.pieces), "uint64")
+        for at, part in by_length(list(self.pieces)):
+            *_, whole = substring_codes(part, len(part[0]))
+            codes[at] = whole[:, 0]
+        self.order = np.argsort(codes)
+        self.codes = codes[self.order]
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[codes >> LIKELY_BITS] = True
 
     def cuts(self, words: list[str]) -> np.ndarray:
         """For words of one length n, the piece number of each substring: ``[word, start, end - 1]``."""
-        n, none, get = len(words[0]), len(self.pieces), self.pieces.get
+        n, none = len(words[0]), len(self.pieces)
         ids = np.full((len(words), n, n), none, "int32")
-        for i in range(n):
-            ids[:, i, i] = [get(w[i], none + 1) for w in words]
-            for j in range(i + 1, min(n, i + self.longest)):
-                ids[:, i, j] = [get(w[i:j + 1], none) for w in words]
+        for more, codes in enumerate(substring_codes(words, self.longest)):
+            if not more:
+                ids[:, range(n), range(n)] = none + 1
+            # Most substrings are no piece, which one bit tells for nearly all of them.
+            word, start = np.nonzero(self.likely[codes >> LIKELY_BITS])
+            wanted = codes[word, start]
+            place = np.minimum(np.searchsorted(self.codes, wanted), none - 1)
+            same = self.codes[place] == wanted
+            ids[word[same], start[same], start[same] + more] = self.order[place[same]]
         return ids
 
     def forward(self, ids: np.ndarray) -> np.ndarray:

@@ -164,7 +164,7 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, id_column: str
     own, end = encoder(path), np.array([END], "<u4").tobytes()
     texts = [np.frombuffer(x + end, "<u4") for x in own.encode([r["text"] for r in picked.orderBy("doc_id").collect()])]
     shared = spark.sparkContext.broadcast(
-        (train(texts, len(own.ends_word)), dict(zip(map(str.encode, top["word"]), np.log10(top["n"] + 1.0)))))
+        (train(texts, own.size), dict(zip(map(str.encode, top["word"]), np.log10(top["n"] + 1.0)))))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, known = shared.value

@@ -9,6 +9,7 @@ few sequences part-filled.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,37 +19,46 @@ from itertools import filterfalse
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlake.llm.byte_pair import byte_letters
 from marketlake.llm.common import staged
 
 
+#: Latin text without white space or "<", which starts the names of special tokens.  A capital I with
+#: a dot is left out, as it turns into two characters when it is lower-cased.
+LATIN = re.compile("[!-;=-~\u00a1-\u012f\u0131-\u024f]+")
+#: The vocabulary's own rule for cutting text into words, digits and runs of marks.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
 class ChunkEncoder(dict):
     """Token ids of UTF-8 text between ASCII spaces, as the bytes of 32-bit integers; a bounded cache.
 
     It serves vocabularies that never merge across white space: their ids for a text are those of
-    its chunks in a row.  Words of ASCII letters, with any marks after them, are merged directly.
-    Other new chunks are encoded many at a time: words end where an id that ends a word stands, the
-    rest have a mark between them.
+    its chunks in a row.  Latin chunks are cut into parts, each of which is merged once.  Other new
+    chunks are encoded many at a time, with a mark between them.
     """
 
     MARK = b"\x02"
     #: Chunks in one call of the tokenizer; its time per chunk rises again with longer calls.
     AT_ONCE = 200
 
-    def __init__(self, path: str, cached_chunks: int = 600_000):
+    def __init__(self, path: str, cached_chunks: int = 600_000, cached_parts: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cached_chunks = cached_chunks
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.size = max(self.tokenizer.get_vocab().values()) + 1
         self.mark = self._ids(self.MARK)
         if len(self.mark) != 1:
             raise ValueError(f"{path} has no single id for the mark between chunks")
+        merge, letters = self.tokenizer.model.tokenize, byte_letters()
+        self.part = lru_cache(cached_parts)(lambda part: array("I", [
+            t.id for t in merge(part if part.isascii() else part.encode().decode("latin-1").translate(letters))]).tobytes())
 
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
@@ -63,39 +73,27 @@ class ChunkEncoder(dict):
     def encode_chunks(self, chunks: list[list[bytes]]) -> list[bytes]:
         """The ids of texts that are cut into chunks already."""
         seen = set().union(*chunks)
-        new = set(filterfalse(self.__contains__, seen))
+        new = list(filterfalse(self.__contains__, seen))
         if len(self) + len(new) > self.cached_chunks:
             # Common chunks are met early, so the half met last goes.
             while len(self) > self.cached_chunks // 2:
                 self.popitem()
-            new = set(filterfalse(self.__contains__, seen))
-        merge = self.tokenizer.model.tokenize
-        plain = {c: word for c in new if (word := c.rstrip(b".,;:!?")).isalpha()}
-        for chunk, word in plain.items():
-            ids = [t.id for t in merge(word.lower().decode())]
-            if len(word) < len(chunk):
-                ids += [t.id for t in merge(chunk[len(word):].decode())]
-            self[chunk] = array("I", ids).tobytes()
-        new.difference_update(plain)
-        # One capital letter turns into a letter and a separate dot when it is lower-cased.
-        words = [c for c in new if (t := c.decode()).isalpha() and "\u0130" not in t]
-        others = [c for c in new.difference(words) if self.MARK not in c]
-        for at in range(0, len(words), self.AT_ONCE):
-            part = words[at:at + self.AT_ONCE]
-            ids = self._ids(b" ".join(part))
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            self._keep(part, ids, [0, *ends[:-1].tolist()], ends.tolist())
+            new = list(filterfalse(self.__contains__, seen))
+        others = []
+        for chunk in new:
+            text = chunk.decode()
+            if LATIN.fullmatch(text):
+                self[chunk] = b"".join(map(self.part, PARTS.findall(text.lower())))
+            elif self.MARK not in chunk:
+                others.append(chunk)
         for at in range(0, len(others), self.AT_ONCE):
             part = others[at:at + self.AT_ONCE]
             ids = self._ids(b" \x02 ".join(part))
             marks = np.flatnonzero(ids == self.mark[0]).tolist()
-            self._keep(part, ids, [0, *(m + 1 for m in marks)], [*marks, len(ids)])
+            data = ids.tobytes()
+            self.update((c, data[4 * a:4 * b]) for c, a, b in zip(part, [0, *(m + 1 for m in marks)], [*marks, len(ids)], strict=True))
         return [b"".join(map(self.__getitem__, c)) for c in chunks]
 
-    def _keep(self, chunks: list[bytes], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
-        data = ids.tobytes()
-        self.update((c, data[4 * a:4 * b]) for c, a, b in zip(chunks, starts, ends, strict=True))
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> ChunkEncoder:

@@ -195,9 +195,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sketches = staged(rows.withColumn("set_key", own), "sketches")
 
     # Documents with equal sets are represented by the smallest id.
-    sets = staged(sketches.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "equal-sets")
-    firsts = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    firsts = staged(firsts.select("doc_id", "n_shingles", "signature", "bands").dropDuplicates(["doc_id"]), "distinct-sets")
+    firsts = staged(sketches.groupBy("set_key").agg(F.min_by(F.struct(
+        "doc_id", "n_shingles", "signature", "bands"), "doc_id").alias("first")).select("set_key", "first.*"), "distinct-sets")
 
     banded = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -215,9 +214,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = texts.join(small_side(clusters), "doc_id").join(sizes, "cluster").select("doc_id", "cluster", "blocks", full("text").alias("shingles"))
     links = in_blocks(members, "cluster", F.col("blocks")).mapInPandas(
         lambda batches: confirmed(batches, percent), "a long, b long")
-    components = connected_components(links).withColumnRenamed("node", "first_id")
+    components = connected_components(links).withColumnRenamed("node", "doc_id")
 
-    grouped = sets.join(components, "first_id", "left").select(
-        "set_key", F.coalesce("component", "first_id").alias("component_id"))
+    grouped = firsts.select("set_key", "doc_id").join(components, "doc_id", "left").select(
+        "set_key", F.coalesce("component", "doc_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles", "set_key").join(staged(grouped, "set-components"), "set_key").select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

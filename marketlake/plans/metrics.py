@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import (
     days_between, exact_mean, exact_percent, exact_ratio, hours_between, round_money,
 )
+from marketlake.operators.median import exact_median
 from marketlake.plans.star import Star
 from marketlake.schemas import NON_REVENUE_STATUSES
 
@@ -255,10 +256,12 @@ def delivery_time_hours(cleaned_orders: DataFrame) -> DataFrame:
         hours_between("order_purchase_timestamp", "order_delivered_customer_date").alias("h"),
         hours_between("order_delivered_customer_date", "order_estimated_delivery_date")
         .alias("early"))
-    return d.agg(F.count(F.lit(1)).cast("long").alias("n_orders"),
-                 F.avg("h").alias("avg_delivery_hours"),
-                 F.median("h").alias("median_delivery_hours"),
-                 F.avg("early").alias("avg_hours_early_or_late"))
+    means = d.agg(F.count(F.lit(1)).cast("long").alias("n_orders"),
+                  F.avg("h").alias("avg_delivery_hours"),
+                  F.avg("early").alias("avg_hours_early_or_late"))
+    both = means.unionByName(exact_median(d, "h", "median_delivery_hours"), allowMissingColumns=True)
+    return both.agg(*(F.max(c).alias(c) for c in (
+        "n_orders", "avg_delivery_hours", "median_delivery_hours", "avg_hours_early_or_late")))
 
 
 def payment_reconciliation(star: Star, tolerance: float = 0.01) -> DataFrame:

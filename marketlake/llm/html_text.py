@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import small_side
+from marketlake.llm.common import small_side, staged
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/a-zA-Z][^<]*\Z""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -44,6 +44,7 @@ ASIDE_NAMES = re.compile(
     r"replies|reply|respond|related|recommended|share|sharing|social|newsletter|subscribe|subscription|signup|login|"
     r"search|pagination|pager|toolbar|widget|skip-link|contentinfo|complementary)(?:$|[\s_-])", re.I)
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "article", "main", "body", "html"}
+ITEMS = {"li", "dt", "dd", "tr", "td", "th", "tbody", "thead", "tfoot", "figcaption", "summary"}
 
 
 @dataclass
@@ -116,13 +117,23 @@ def subtree_hash(source: str, element: Element) -> int:
 
 
 def containers(source: str, root: Element) -> Iterator[Element]:
-    """Elements that may be part of a template: containers that hold no article and no main heading."""
+    """Elements that may be part of a template: containers that hold no article and no main heading.
+
+    Single list items and table cells count only as links outside articles, since equal values stand in
+    the lists and tables of many articles.
+    """
     holds: set[int] = set()
     order = list(walk(root))
     for element in reversed(order):
         if element.tag in ("article", "main", "h1") or any(id(x) in holds for x in element.content if not isinstance(x, str)):
             holds.add(id(element))
-    yield from (e for e in order if e.tag in BLOCKS and e.tag not in PROSE and id(e) not in holds)
+    article_end = -1
+    for e in order:
+        if e.tag in ("article", "main"):
+            article_end = max(article_end, e.end)
+        if e.tag in BLOCKS and e.tag not in PROSE and id(e) not in holds and (
+                e.tag not in ITEMS or e.start >= article_end and "<a " in source[e.start:e.end].lower()):
+            yield e
 
 
 def is_aside(element: Element, in_article: bool) -> bool:
@@ -185,17 +196,17 @@ def main_text(source: str, template: set[int]) -> str:
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
-                 least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
+                 least_pages: int = 5) -> DataFrame:
     """Main text of every page: ``page_id, url, text``.
 
-    A subtree is part of a host's template when it stands on at least ``least_pages`` of its pages
-    and on ``least_share`` of them; there are at most ``1 / least_share`` times as many of these per
-    host as a page has containers.  Null and empty pages have an empty text; pages without an
+    A subtree is part of a host's template when it stands on at least ``least_pages`` of its pages,
+    however many pages the host has.  Null and empty pages have an empty text; pages without an
     address share one nameless host.  Repeated rows are kept; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_column, F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
-                        F.coalesce(html_column, F.lit("")).alias("html"), host.alias("host"))
+                        F.coalesce(html_column, F.lit("")).alias("html"), F.xxhash64(host).alias("host"))
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
 
     @F.pandas_udf("array<bigint>")
     def subtrees(sources: pd.Series) -> pd.Series:
@@ -205,13 +216,10 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     def text(sources: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series([main_text(s, set() if t is None else set(t)) for s, t in zip(sources, templates)], dtype=object)
 
-    # Subtree 0 stands for the page itself, so that one pass counts pages and subtrees.
-    found = rows.select("host", F.explode(F.array_append(subtrees("html"), F.lit(0).cast("bigint"))).alias("subtree"))
-    counts = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    templates = counts.groupBy("host").agg(
-        F.max(F.when(F.col("subtree") == 0, F.col("n"))).alias("pages"),
-        F.collect_list(F.when(F.col("subtree") != 0, F.struct("subtree", "n"))).alias("found"))
-    templates = templates.select("host", F.transform(
-        F.filter("found", lambda x: x["n"] >= F.col("pages") * least_share), lambda x: x["subtree"]).alias("template"))
-    return rows.join(small_side(templates, 50_000), "host", "left").select(
+    found = staged(rows.select("host", "page", F.explode(subtrees("html")).alias("subtree")), "subtrees")
+    repeated = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    # Each page gets its own part of the template, so no row grows with the number of a host's pages.
+    templates = found.join(small_side(repeated.drop("n")), ["host", "subtree"], "left_semi").groupBy("page").agg(
+        F.collect_set("subtree").alias("template"))
+    return rows.join(small_side(templates, 50_000), "page", "left").select(
         "page_id", "url", text("html", "template").alias("text"))

@@ -143,3 +143,15 @@ def test_page_text(spark):
     found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[2] == "A & b\nText 2 goes on\nEnd" and found[9] == ""
     assert main_text("<p>only", set()) == "only"
+
+
+def page_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, "https://a.example/x", page) for i, page in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_template_on_a_small_share_of_a_large_host(spark):
+    block = "<div>Our offices are closed</div>"
+    pages = [f"<article><h1>Page {i}</h1>{block if i < 6 else ''}<ul><li>Yes</li><li>{i}</li></ul></article>" for i in range(200)]
+    assert page_texts(spark, pages) == [f"Page {i}\nYes\n{i}" for i in range(200)]

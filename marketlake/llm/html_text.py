@@ -110,12 +110,17 @@ def walk(element: Element) -> Iterator[Element]:
         waiting.extend(x for x in reversed(element.content) if not isinstance(x, str))
 
 
-def subtree_hash(source: str, element: Element) -> int:
-    """A signed 64-bit hash of an element's source with its white space evened out."""
-    code = xxhash.xxh3_64_intdigest(" ".join(source[element.start:element.end].split()).encode())
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash of a text with its white space evened out."""
+    code = xxhash.xxh3_64_intdigest(" ".join(text.split()).encode())
     return code - (1 << 64) if code >> 63 else code
 
 
+def subtree_hash(source: str, element: Element) -> int:
+    """The hash of an element's source."""
+    return text_hash(source[element.start:element.end])
+
+
 def containers(source: str, root: Element) -> Iterator[Element]:
     """Elements that may be part of a template: containers that hold no article and no main heading.
 
@@ -148,7 +153,11 @@ def main_text(source: str, template: set[int]) -> str:
 
     Articles are taken where the page marks any, else its ``main`` element, else the body.
     """
-    root = parse(source)
+    return text_below(parse(source), source, template)
+
+
+def text_below(root: Element, source: str, template: set[int]) -> str:
+    """The main text of a parsed page."""
     dropped = {id(e) for e in containers(source, root) if subtree_hash(source, e) in template} if template else set()
 
     def visible(top: Element, in_article: bool) -> Iterator[Element]:
@@ -200,7 +209,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """Main text of every page: ``page_id, url, text``.
 
     A subtree is part of a host's template when it stands on at least ``least_pages`` of its pages,
-    however many pages the host has.  Null and empty pages have an empty text; pages without an
+    however many pages the host has.  Pages with the same main text count as one, so that copies of a
+    page never make its own text a template.  Null and empty pages have an empty text; pages without an
     address share one nameless host.  Repeated rows are kept; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_column, F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
@@ -208,16 +218,19 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
                         F.coalesce(html_column, F.lit("")).alias("html"), F.xxhash64(host).alias("host"))
     rows = rows.withColumn("page", F.xxhash64("host", "html"))
 
-    @F.pandas_udf("array<bigint>")
-    def subtrees(sources: pd.Series) -> pd.Series:
-        return sources.map(lambda s: list({subtree_hash(s, e) for e in containers(s, parse(s))}))
+    @F.pandas_udf("content bigint, subtrees array<bigint>")
+    def parts(sources: pd.Series) -> pd.DataFrame:
+        found = [(text_hash(text_below(root, s, set())), list({subtree_hash(s, e) for e in containers(s, root)}))
+                 for s, root in ((s, parse(s)) for s in sources)]
+        return pd.DataFrame(found, columns=["content", "subtrees"])
 
     @F.pandas_udf("string")
     def text(sources: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series([main_text(s, set() if t is None else set(t)) for s, t in zip(sources, templates)], dtype=object)
 
-    found = staged(rows.select("host", "page", F.explode(subtrees("html")).alias("subtree")), "subtrees")
-    repeated = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    found = staged(rows.select("host", "page", parts("html").alias("parts")).select(
+        "host", "page", "parts.content", F.explode("parts.subtrees").alias("subtree")), "subtrees")
+    repeated = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= least_pages)
     # Each page gets its own part of the template, so no row grows with the number of a host's pages.
     templates = found.join(small_side(repeated.drop("n")), ["host", "subtree"], "left_semi").groupBy("page").agg(
         F.collect_set("subtree").alias("template"))

@@ -155,3 +155,8 @@ def test_template_on_a_small_share_of_a_large_host(spark):
     block = "<div>Our offices are closed</div>"
     pages = [f"<article><h1>Page {i}</h1>{block if i < 6 else ''}<ul><li>Yes</li><li>{i}</li></ul></article>" for i in range(200)]
     assert page_texts(spark, pages) == [f"Page {i}\nYes\n{i}" for i in range(200)]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    copy = "<script>track({})</script><article><h1>Title</h1><div class='entry'><p>Its own text</p></div></article>"
+    assert page_texts(spark, [copy.format(i) for i in range(8)]) == ["Title\nIts own text"] * 8

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -43,6 +43,11 @@ ASIDE_NAMES = re.compile(
     r"alert|popup|modal|overlay|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|"
     r"replies|reply|respond|related|recommended|share|sharing|social|newsletter|subscribe|subscription|signup|login|"
     r"search|pagination|pager|toolbar|widget|skip-link|contentinfo|complementary)(?:$|[\s_-])", re.I)
+#: Words that mark boxes whose articles and headings are not those of the page.
+OTHER_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|cookies?|consent|gdpr|popup|modal|"
+    r"comments?(?!-open|-closed)|disqus|replies|reply|respond|related|recommended|newsletter|subscribe|subscription|signup)"
+    r"(?:$|[\s_-])", re.I)
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "article", "main", "body", "html"}
 ITEMS = {"li", "dt", "dd", "tr", "td", "th", "tbody", "thead", "tfoot", "figcaption", "summary"}
 
@@ -121,17 +126,47 @@ def subtree_hash(source: str, element: Element) -> int:
     return text_hash(source[element.start:element.end])
 
 
+def holders(order: list[Element], wanted: Callable[[Element], bool],
+            closed: Callable[[Element], bool] = lambda e: False) -> set[int]:
+    """The wanted elements and all that hold one, by ``id``; nothing inside a closed element counts."""
+    found: set[int] = set()
+    for element in reversed(order):
+        if wanted(element) or any(id(x) in found for x in element.content if not isinstance(x, str)) and not closed(element):
+            found.add(id(element))
+    return found
+
+
+def is_main(element: Element) -> bool:
+    return element.tag == "main" or element.names.lower() == "main"
+
+
+def is_other(element: Element) -> bool:
+    """Whether an element is a box for other content than the page's own, such as comments or teasers."""
+    return element.tag in ("aside", "dialog", "template") or bool(element.names and OTHER_NAMES.search(element.names))
+
+
+def own_content(top: Element) -> set[int]:
+    """Elements below ``top`` that hold the page's own article, main element or main heading, by ``id``.
+
+    An article in a box for other content is the page's own only if it has a main heading.
+    """
+    order = list(walk(top))[1:]
+    headings = holders(order, lambda e: e.tag == "h1", is_other)
+    if top.tag == "article":
+        return headings
+    article = lambda e: e.tag == "article" and "comment" not in e.names.lower()
+    titled = holders(order, lambda e: e.tag == "h1")
+    return headings | holders(order, article, is_other) | holders(order, lambda e: is_main(e) or article(e) and id(e) in titled)
+
+
 def containers(source: str, root: Element) -> Iterator[Element]:
     """Elements that may be part of a template: containers that hold no article and no main heading.
 
     Single list items and table cells count only as links outside articles, since equal values stand in
     the lists and tables of many articles.
     """
-    holds: set[int] = set()
     order = list(walk(root))
-    for element in reversed(order):
-        if element.tag in ("article", "main", "h1") or any(id(x) in holds for x in element.content if not isinstance(x, str)):
-            holds.add(id(element))
+    holds = holders(order, lambda e: e.tag in ("article", "main", "h1"))
     article_end = -1
     for e in order:
         if e.tag in ("article", "main"):
@@ -151,7 +186,9 @@ def is_aside(element: Element, in_article: bool) -> bool:
 def main_text(source: str, template: set[int]) -> str:
     """The main text of a page: one line per block, without the subtrees in ``template``.
 
-    Articles are taken where the page marks any, else its ``main`` element, else the body.
+    Articles are taken where the page marks any, else its ``main`` element, else the body.  Where all of
+    these stand in a part that looks like an aside, such as a form around the whole page, that part is
+    kept and only the asides in it are deleted.
     """
     return text_below(parse(source), source, template)
 
@@ -170,7 +207,7 @@ def text_below(root: Element, source: str, template: set[int]) -> str:
             waiting.extend(x for x in reversed(element.content) if not isinstance(x, str))
 
     seen = list(visible(root, False))
-    tops = [e for e in seen if e.tag == "article"] or [e for e in seen if e.tag == "main" or e.names.lower() == "main"] or [root]
+    tops = [e for e in seen if e.tag == "article"] or [e for e in seen if is_main(e)] or [root]
     outer, end = [], -1
     for top in tops:
         if top.start >= end:
@@ -186,6 +223,7 @@ def text_below(root: Element, source: str, template: set[int]) -> str:
         words.clear()
 
     for top in outer:
+        own = own_content(top)
         waiting: list[Element | str | None] = [top]
         while waiting:
             part = waiting.pop()
@@ -193,7 +231,7 @@ def text_below(root: Element, source: str, template: set[int]) -> str:
                 finish()
             elif isinstance(part, str):
                 words.append(part)
-            elif part is top or id(part) not in dropped and not is_aside(part, top.tag != "html"):
+            elif part is top or id(part) not in dropped and (id(part) in own or not is_aside(part, top.tag != "html")):
                 if part.tag in BLOCKS:
                     finish()
                     waiting.append(None)

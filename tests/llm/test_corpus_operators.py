@@ -160,3 +160,20 @@ def test_template_on_a_small_share_of_a_large_host(spark):
 def test_copies_of_a_page_keep_their_text(spark):
     copy = "<script>track({})</script><article><h1>Title</h1><div class='entry'><p>Its own text</p></div></article>"
     assert page_texts(spark, [copy.format(i) for i in range(8)]) == ["Title\nIts own text"] * 8
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='page has-sidebar'>{}<div class='sidebar'>Links</div></div>",
+    "<body><form action='x'><div id='logo'>{}</div><footer>Terms</footer></form>",
+    "<form><main>{}</main></form>",
+    "<main><div class='with-nav'>{}<nav>Menu</nav></div></main>",
+])
+def test_wrappers_that_look_like_asides_keep_the_article(page):
+    for article in ("<article><h1>Title</h1><p>Text</p></article>", "<h1>Title</h1><p>Text</p>", "<article><h2>Title</h2>Text</article>"):
+        assert main_text(page.format(article), set()).split() == ["Title", "Text"]
+
+
+def test_other_articles_stay_out():
+    other = "<aside><article>Teaser</article></aside><div class='related'><article><h2>More</h2></article></div>"
+    assert main_text(f"<h1>Title</h1><p>Text</p>{other}", set()) == "Title\nText"
+    assert main_text(f"<article><h1>Title</h1>Text{other}</article>{other}", set()) == "Title\nText"

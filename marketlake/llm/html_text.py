@@ -223,7 +223,7 @@ def text_below(root: Element, source: str, template: set[int]) -> str:
         words.clear()
 
     for top in outer:
-        own = own_content(top)
+        own: set[int] | None = None  # found at the first aside, as many articles have none
         waiting: list[Element | str | None] = [top]
         while waiting:
             part = waiting.pop()
@@ -231,7 +231,13 @@ def text_below(root: Element, source: str, template: set[int]) -> str:
                 finish()
             elif isinstance(part, str):
                 words.append(part)
-            elif part is top or id(part) not in dropped and (id(part) in own or not is_aside(part, top.tag != "html")):
+            elif part is not top and id(part) in dropped:
+                continue
+            else:
+                if part is not top and is_aside(part, top.tag != "html"):
+                    own = own_content(top) if own is None else own
+                    if id(part) not in own:
+                        continue
                 if part.tag in BLOCKS:
                     finish()
                     waiting.append(None)

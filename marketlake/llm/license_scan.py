@@ -30,6 +30,22 @@ class Notice:
     key_phrase: str
 
 
+def gpl_notices(version: int) -> tuple[Notice, ...]:
+    """The ways in which notices name a version of the GNU General Public License."""
+    name, terms = "gnu general public license", "under the terms of the"
+    published = f"{name} as published by the free software foundation"
+    return tuple(Notice(f"gpl-{version}", wording, phrase) for wording, phrase in (
+        (f"licensed under the {name} version {version}", f"{name} version {version}"),
+        (f"{terms} {published} either version {version} of the license", f"{published} either version {version}"),
+        (f"{terms} {published} version {version}", f"{published} version {version}"),
+        (f"{terms} version {version} of the {name}", f"version {version} of the {name}"),
+        (f"licensed under the {name} v{version} 0", f"{name} v{version}"),
+        (f"licensed under the gnu gpl version {version}", f"gpl version {version}"),
+        (f"licensed under the gnu gpl v{version}", f"gpl v{version}"),
+        (f"licensed under the gnu gplv{version}", f"gplv{version}"),
+        (f"spdx license identifier gpl {version} 0", f"gpl {version} 0")))
+
+
 #: The notices whose places are counted.
 COUNTED = (
     Notice("mit", "released under the mit license", "under the mit license"),
@@ -38,8 +54,8 @@ COUNTED = (
 )
 #: Notices that add a label only.
 FURTHER = (
-    Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    *gpl_notices(3),
+    *gpl_notices(2),
     Notice("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
@@ -55,7 +71,10 @@ FURTHER = (
 
 
 def anchors(notices: tuple[Notice, ...]) -> list[list[tuple[str, int]]]:
-    """For each notice, the two rarest words of its key phrase with their places in it."""
+    """For each notice, the two rarest words of its key phrase with their places in it.
+
+    Of equally rare words the longer ones are taken, as short ones like "of" stand in most texts.
+    """
     frequency = Counter(w for n in notices for w in set(n.wording.split()) | set(n.key_phrase.split()))
     rarity = {w: math.log((1 + len(notices)) / c) for w, c in frequency.items()}
     found = []
@@ -63,7 +82,7 @@ def anchors(notices: tuple[Notice, ...]) -> list[list[tuple[str, int]]]:
         first: dict[str, int] = {}
         for place, word in enumerate(notice.key_phrase.split()):
             first.setdefault(word, place)
-        found.append(sorted(first.items(), key=lambda x: (-rarity[x[0]], x[1]))[:2])
+        found.append(sorted(first.items(), key=lambda x: (-rarity[x[0]], -len(x[0]), x[1]))[:2])
     return found
 
 

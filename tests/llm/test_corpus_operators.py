@@ -177,3 +177,16 @@ def test_other_articles_stay_out():
     other = "<aside><article>Teaser</article></aside><div class='related'><article><h2>More</h2></article></div>"
     assert main_text(f"<h1>Title</h1><p>Text</p>{other}", set()) == "Title\nText"
     assert main_text(f"<article><h1>Title</h1>Text{other}</article>{other}", set()) == "Title\nText"
+
+
+def test_usual_gpl_notices(spark):
+    published = "under the terms of the GNU {}General Public License as published by the Free Software Foundation{} of the License"
+    texts = {published.format("", ", either version 3"): "gpl-3", published.format("", "; either version 2"): "gpl-2",
+             published.format("", "; version 2"): "gpl-2", "GNU General Public License v3.0": "gpl-3",
+             "GNU General Public License v2": "gpl-2", "GNU General Public License, version 2": "gpl-2",
+             "Version 3 of the GNU General Public License": "gpl-3", "the GNU GPLv3 or later": "gpl-3",
+             "SPDX-License-Identifier: GPL-2.0-only": "gpl-2", "GNU GPL, version 3": "gpl-3",
+             published.format("Lesser ", ", either version 3"): "lgpl", "LGPL-3.0 and General Public License": ""}
+    found = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["labels"] for i in range(len(texts))] == list(texts.values())
+    assert all(r["n_base"] == 0 for r in found.values())

@@ -1,6 +1,9 @@
 """Score texts with a small causal self-attention model and with smoothed word counts.
 
-The attention model is trained in numpy on the subword ids of a bounded sample.  To score, texts are
+The attention model is trained in numpy on all training documents.  It starts from weights found on a
+few of them; then every partition goes on from the same weights with its own documents, and the
+results are averaged, in several rounds.  The classes of the subword ids and their chances inside a
+class come from counts over all training documents.  To score, texts are
 cut into overlapping windows that run through the model in batches; every token is scored once, in
 the first window that holds it, with at least the overlap as context.
 
@@ -10,11 +13,12 @@ number, are looked up while the texts are read; the others, each of them rare, a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,16 +93,14 @@ class AttentionModel:
         return np.bincount(text, chance, len(texts)) / np.log(10)
 
 
-def train(texts: list[np.ndarray], size: int, units: int = 1024, groups: int = 64, own: int = 48,
-          steps: int = 400, batch: int = 64, rate: float = 0.01) -> AttentionModel:
-    """Train on the ids of some texts from a vocabulary of ``size`` ids.
+def untrained(often: np.ndarray, units: int = 1024, groups: int = 64, own: int = 48) -> AttentionModel:
+    """A model with random weights for ids that occur ``often[id]`` times.
 
     The ``own`` most frequent ids are classes of their own; the others share classes of about equal
-    frequency.  Without texts the model is an untrained one that still gives proper probabilities.
+    frequency.  Ids that never occur count as a hundredth, so that all probabilities are proper.
     """
     random = np.random.default_rng(7)
-    ids = np.concatenate([*texts, np.array([END])]).astype(int)
-    often = np.bincount(ids, minlength=size) + 0.01
+    size, often = len(often), often + 0.01
     order = np.argsort(-often, kind="stable")
     group, unit = np.empty(size, int), np.full(size + 1, units - 1)
     group[order[:own]] = np.arange(own)
@@ -113,32 +115,116 @@ def train(texts: list[np.ndarray], size: int, units: int = 1024, groups: int = 6
     w = {"unit": normal(units, WIDTH), "place": normal(WINDOW, WIDTH) * 0.1, "out": normal(WIDTH, groups),
          "bias": np.log(np.bincount(group, often, groups) / often.sum() + 1e-9).astype("float32")}
     w |= {name: normal(WIDTH, WIDTH) for name in ("query", "key", "value", "mix")}
-    model = AttentionModel(unit, group, within, w)
+    return AttentionModel(unit, group, within, w)
+
+
+def with_previous(texts: list[np.ndarray], start: int) -> np.ndarray:
+    """The ids of some texts in a row and, below them, the id before each; ``start`` begins a text."""
+    ids = np.concatenate(texts).astype(int)
+    previous = np.concatenate([[start], ids[:-1]])
+    previous[np.cumsum([0, *map(len, texts[:-1])])] = start
+    return np.stack([ids, previous])
+
+
+def all_windows(parts: Iterator[list[np.ndarray]], start: int, batch: int = 128) -> Iterator[np.ndarray]:
+    """Mixed batches of windows that hold every id of some texts; the last window is filled up."""
+    random, held = np.random.default_rng(7), np.empty((2, 0), int)
+    for texts in parts:
+        held = np.concatenate([held, with_previous(texts, start)], axis=1)
+        whole = held.shape[1] // (batch * WINDOW) * batch
+        windows = held[:, :whole * WINDOW].reshape(2, whole, WINDOW)[:, random.permutation(whole)]
+        yield from (windows[:, at:at + batch] for at in range(0, whole, batch))
+        held = held[:, whole * WINDOW:]
+    if n := held.shape[1]:
+        yield held[:, np.arange(-(-n // WINDOW) * WINDOW) % n].reshape(2, -1, WINDOW)
+
+
+def learn(model: AttentionModel, batches: Iterable[np.ndarray], rate: float) -> int:
+    """Improve a model's weights in place, one step for each batch of windows; returns their number."""
+    w, seen = model.weights, 0
     mean, spread = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    previous = np.concatenate([[size], ids[:-1]])
-    for step in range(1, steps + 1 if len(ids) > WINDOW else 1):
-        at = random.integers(0, len(ids) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-        units_in = unit[previous[at]]
+    for step, (ids, previous) in enumerate(batches, 1):
+        seen += len(ids)
+        units_in, wanted = model.unit[previous], model.group[ids][:, :, None]
         scores, (x, q, k, v, attention, total, context, state) = model.forward(units_in)
         error = np.exp(scores - scores.max(axis=2, keepdims=True))
         error /= error.sum(axis=2, keepdims=True)
-        np.put_along_axis(error, group[ids[at]][:, :, None], np.take_along_axis(error, group[ids[at]][:, :, None], 2) - 1, 2)
-        error /= at.size
+        np.put_along_axis(error, wanted, np.take_along_axis(error, wanted, 2) - 1, 2)
+        error /= ids.size
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        inner = error @ w["out"].T * (1 - state ** 2)
-        to_context, share = inner @ w["mix"].T, attention / total
+        inner = times(error, w["out"].T) * (1 - state ** 2)
+        to_context, share = times(inner, w["mix"].T), attention / total
         to_share = to_context @ v.transpose(0, 2, 1)
         to_scores = share * (to_share - (to_share * share).sum(axis=2, keepdims=True))
         to_q, to_k, to_v = to_scores @ k, to_scores.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ to_context
-        to_x = inner + to_q @ w["query"].T + to_k @ w["key"].T + to_v @ w["value"].T
+        to_x = inner + times(to_q, w["query"].T) + times(to_k, w["key"].T) + times(to_v, w["value"].T)
+        places = units_in.ravel()
         gradient = {"out": flat(state).T @ flat(error), "bias": flat(error).sum(axis=0), "mix": flat(context).T @ flat(inner),
                     "query": flat(x).T @ flat(to_q), "key": flat(x).T @ flat(to_k), "value": flat(x).T @ flat(to_v),
-                    "place": to_x.sum(axis=0), "unit": np.zeros_like(w["unit"])}
-        np.add.at(gradient["unit"], units_in.ravel(), flat(to_x))
+                    "place": to_x.sum(axis=0),
+                    "unit": np.stack([np.bincount(places, g, len(w["unit"])) for g in flat(to_x).T], axis=1).astype("float32")}
         for name, g in gradient.items():
             mean[name] += 0.1 * (g - mean[name])
             spread[name] += 0.01 * (g ** 2 - spread[name])
             w[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(spread[name] / (1 - 0.99 ** step)) + 1e-8)
+    return seen
+
+
+def start_on(model: AttentionModel, texts: list[np.ndarray], steps: int = 400, batch: int = 64) -> None:
+    """Find first weights on random windows of a few texts."""
+    random, pairs = np.random.default_rng(7), with_previous(texts, len(model.unit) - 1)
+    if (n := pairs.shape[1]) > WINDOW:
+        learn(model, (pairs[:, random.integers(0, n - WINDOW, batch)[:, None] + np.arange(WINDOW)] for _ in range(steps)), 0.01)
+
+
+def count_ids(counts: DataFrame, path: str, ends: int) -> np.ndarray:
+    """How often each subword id occurs in texts with these word counts and number of ends."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(encoder(path).size)
+        for batch in batches:
+            ids = encoder(path).encode_chunks([[w.encode()] for w in batch["word"]])
+            total += np.bincount(np.frombuffer(b"".join(ids), "<u4"), np.repeat(batch["n"], [len(x) // 4 for x in ids]), len(total))
+        yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
+
+    found = counts.mapInPandas(count, "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(encoder(path).size)
+    often[found["id"].to_numpy(int)] = found["n"]
+    often[END] += ends
+    return often
+
+
+def average(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row with the mean of some weights, each counted by its number of windows."""
+    weights = np.average(np.stack([np.frombuffer(x, "float32") for x in rows["weights"]]), axis=0, weights=rows["n"])
+    return pd.DataFrame({"part": rows["part"].iloc[:1], "n": [rows["n"].sum()], "weights": [weights.astype("float32").tobytes()]})
+
+
+def train_on_all(model: AttentionModel, training: DataFrame, path: str, rounds: int = 3, parts: int = 64) -> AttentionModel:
+    """Go on training with every document of ``doc_id, text``, each in one of the rounds.
+
+    Weights are averaged in up to ``parts`` tasks first, so that few rows reach the driver.
+    """
+    kind = "part int, n long, weights binary"
+    for number in range(rounds):
+        shared = training.sparkSession.sparkContext.broadcast(model)
+
+        def go_on(batches: Iterator[pd.DataFrame], shared: Broadcast = shared) -> Iterator[pd.DataFrame]:
+            start = shared.value
+            own = AttentionModel(start.unit, start.group, start.within, {k: v.copy() for k, v in start.weights.items()})
+            texts = (encoder(path).encode(batch["text"].iloc[at:at + 200].tolist())
+                     for batch in batches for at in range(0, len(batch), 200))
+            ended = ([np.frombuffer(x + np.array([END], "<u4").tobytes(), "<u4") for x in part] for part in texts)
+            if n := learn(own, all_windows(ended, len(own.unit) - 1), 0.003):
+                weights = np.concatenate([v.ravel() for v in own.weights.values()]).astype("float32").tobytes()
+                yield pd.DataFrame({"part": [TaskContext.get().partitionId() % parts], "n": [n], "weights": [weights]})
+
+        mine = training.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds)) == number).select("text")
+        found = mine.mapInPandas(go_on, kind).groupBy("part").applyInPandas(average, kind).toPandas()
+        if len(found):
+            flat, weights = np.frombuffer(average(found)["weights"].iloc[0], "float32"), model.weights
+            cuts = np.cumsum([v.size for v in weights.values()])[:-1]
+            model = AttentionModel(model.unit, model.group, model.within, {
+                k: x.reshape(v.shape) for (k, v), x in zip(weights.items(), np.split(flat, cuts))})
     return model
 
 
@@ -149,7 +235,7 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, id_column: str
     Tokens are the words of a text with A-Z lower-cased, and one end.  ``base_score`` sums the log10
     probabilities of the tokens under the counts in ``training``, with one added to each count and
     one unseen token allowed for; ``score`` is the attention model's log10 probability of the text.
-    The model is trained on about ``sample`` training documents.  Null and empty texts consist of
+    The model is trained on all of ``training``; about ``sample`` documents give its first weights.  Null and empty texts consist of
     their end.  Ids name documents: repeated rows of an id must have been removed.
     """
     spark = docs.sparkSession
@@ -163,8 +249,12 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, id_column: str
     picked = lowered(training).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * min(1, sample / max(ends, 1))))
     own, end = encoder(path), np.array([END], "<u4").tobytes()
     texts = [np.frombuffer(x + end, "<u4") for x in own.encode([r["text"] for r in picked.orderBy("doc_id").collect()])]
+    model = untrained(count_ids(counts, path, ends))
+    if texts:
+        start_on(model, texts)
+    model = train_on_all(model, lowered(training), path)
     shared = spark.sparkContext.broadcast(
-        (train(texts, own.size), dict(zip(map(str.encode, top["word"]), np.log10(top["n"] + 1.0)))))
+        (model, dict(zip(map(str.encode, top["word"]), np.log10(top["n"] + 1.0)))))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, known = shared.value

@@ -190,3 +190,11 @@ def test_usual_gpl_notices(spark):
     found = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert [found[i]["labels"] for i in range(len(texts))] == list(texts.values())
     assert all(r["n_base"] == 0 for r in found.values())
+
+
+def test_attention_model_learns_from_all_documents(spark):
+    texts = ["river stone meadow"] * 300 + ["window garden letter", "meadow stone river"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = by_id(score_texts(docs, docs.where("doc_id < 300"), vocabulary("word_bpe_49k.json"), sample=0))
+    assert scores[0]["score"] > scores[300]["score"] + 6
+    assert scores[0]["score"] > scores[301]["score"]

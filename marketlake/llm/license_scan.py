@@ -19,6 +19,8 @@ from marketlake.llm.common import lower_ascii, split_words
 
 #: Everything in ASCII except digits and lower-case letters separates words.
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Too frequent in any text to be worth an index entry.
+COMMON = {"a", "and", "as", "by", "in", "is", "of", "the", "to", "under", "with"}
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ FURTHER = (
 def anchors(notices: tuple[Notice, ...]) -> list[list[tuple[str, int]]]:
     """For each notice, the two rarest words of its key phrase with their places in it.
 
-    Of equally rare words the longer ones are taken, as short ones like "of" stand in most texts.
+    Words that stand in most English texts come last, and of equally rare words the longer ones first.
     """
     frequency = Counter(w for n in notices for w in set(n.wording.split()) | set(n.key_phrase.split()))
     rarity = {w: math.log((1 + len(notices)) / c) for w, c in frequency.items()}
@@ -82,7 +84,7 @@ def anchors(notices: tuple[Notice, ...]) -> list[list[tuple[str, int]]]:
         first: dict[str, int] = {}
         for place, word in enumerate(notice.key_phrase.split()):
             first.setdefault(word, place)
-        found.append(sorted(first.items(), key=lambda x: (-rarity[x[0]], -len(x[0]), x[1]))[:2])
+        found.append(sorted(first.items(), key=lambda x: (x[0] in COMMON, -rarity[x[0]], -len(x[0]), x[1]))[:2])
     return found
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm import language_id, toxicity
 from marketlake.llm.byte_pair import encode_documents
+from marketlake.llm.centroids import cluster_vectors
 from marketlake.llm.common import documents, id_bucket
 from marketlake.llm.exact_dedup import DigestIndex
 from marketlake.llm.html_text import extract_text
@@ -18,6 +19,8 @@ from marketlake.llm.license_scan import scan_licenses
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.packing import cut_documents, pack
 from marketlake.llm.quality_rules import judge_quality
+from marketlake.llm.set_join import join_similar
+from marketlake.llm.word_runs import find_runs
 from marketlake.session import new_work_dir
 
 
@@ -105,3 +108,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return join_similar(documents(spark, data_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with a checksum of its centroid."""
+    placed = cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return placed.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """Number of word runs of every document, the one with most repetitions, and checksums of all runs and of the collapsed text."""
+    run = F.col("run")
+    most = F.expr("""reduce(runs, cast(null AS struct<start: bigint, length: bigint, period: bigint>), (best, r) ->
+        if(best IS NULL OR r.length * best.period > best.length * r.period, r, best))""")
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return find_runs(docs).withColumn("run", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), run["start"].alias("start"), run["length"].alias("length"),
+        run["period"].alias("period"), F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))

@@ -2,8 +2,8 @@
 
 The signatures follow PartEnum.  Two similar sets of about equal size differ in few elements.  The
 domain of elements is dealt into more groups than these can spoil, so in some group the sets differ
-in one element at most.  Each group has three parts, and the contents of every two of them are one
-signature: the two parts without that element are equal in both sets.
+in one element at most.  Each group has two parts, and the content of every subset of one of them is a
+signature: the part without that element is equal in both sets.
 
 Documents that share a signature are compared by fingerprints whose cells differ in no more places
 than the sets do, which drops false candidates only.  What is left forms clusters, in which links are
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import connected_components, label_links, small_side, staged, whole_groups
 from marketlake.llm.near_dedup import WordHashes, common, mix
 
-PARTS = 3
+PARTS = 2
 TURN = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Sizes at which a new band starts, each half as large again as the one before.
 BANDS = list(takewhile(lambda s: s < 2 ** 40, accumulate(repeat(1), lambda s, _: s * 3 // 2 + 1)))
@@ -79,7 +79,7 @@ def band_signatures(elements: np.ndarray, band: int, percent: int) -> tuple[byte
     if safe[-1] >= needed:
         upto = int(np.searchsorted(safe, needed)) + 1
         signatures = signatures[:upto][filled[:upto]]
-    cells = 2 * worst + 16
+    cells = worst * 3 // 2 + 16
     marks = np.zeros(cells, "uint8")
     np.add.at(marks, ((elements & np.uint64(0xFFFFFFFF)) % np.uint64(cells)).astype("int64"), (elements >> np.uint64(40)).astype("uint8") | np.uint8(1))
     return marks.tobytes(), signatures.ravel().view("int64")
@@ -196,6 +196,26 @@ def link_groups(members: DataFrame, compare: Compare, weight: str, block: int) -
     return found.unionAll(alike).unionAll(together(asking.unionByName(asked)).mapInPandas(link, "a long, b long"))
 
 
+def sharing_documents(signed: DataFrame) -> DataFrame:
+    """``group, doc_id, band``: the documents behind each signature that several have.
+
+    Of signatures shared by just the same documents one is kept.  ``signed`` has the columns ``doc_id``,
+    ``band`` and ``signature``.
+    """
+    shared = staged(signed.groupBy("signature").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+        F.bit_xor("doc_id").alias("mixed"), F.min("band").alias("band")).where("low < high"), "shared")
+    # The smallest, the largest and the mix of the ids tell who two or three documents are.
+    few = shared.where("n <= 3").groupBy("n", "low", "high", "mixed", "band").agg(F.min("signature").alias("group"))
+    third = F.when(F.col("n") == 3, F.col("mixed").bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))).otherwise(F.col("low"))
+    few = few.select("group", F.explode(F.array_distinct(F.array("low", "high", third))).alias("doc_id"), "band")
+
+    many = staged(signed.join(small_side(shared.where("n > 3").select("signature")), "signature"), "sharing")
+    same = many.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.bit_xor(F.xxhash64("doc_id")).alias("mixed"))
+    kept = same.groupBy("n", "low", "mixed").agg(F.min("signature").alias("signature")).select("signature")
+    return few.unionByName(many.join(kept, "signature").select(F.col("signature").alias("group"), "doc_id", "band"))
+
+
 def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 4,
                  percent: int = 85, block_rows: int = 1000, block_elements: int = 1_000_000) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more: one row for each row of ``docs``.
@@ -225,17 +245,12 @@ def join_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = staged(docs.select(ids, sketches(text).alias("s")).select("doc_id", "s.*").withColumn("set_key", own), "sketches")
     # Of equal sets only the one with the smallest id is compared.
     sets = staged(rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-
-    banded = rows.select("doc_id", "n_shingles", F.explode("bands").alias("b"))
-    signed = banded.select("doc_id", "b.band", F.explode("b.signatures").alias("signature"))
-    # Many signatures are shared by just the same documents; one of them is enough.
-    shared = signed.groupBy("signature").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("mixed")).where("low < high")
-    buckets = staged(shared.groupBy("n", "low", "high", "mixed").agg(F.min("signature").alias("signature")), "buckets")
-    sharing = signed.join(small_side(buckets.select("signature")), "signature").join(sets.select("doc_id"), "doc_id", "left_semi")
-    marks = banded.select("doc_id", "n_shingles", "b.band", "b.marks")
-    members = sharing.join(marks, ["doc_id", "band"]).select(F.col("signature").alias("group"), "doc_id", "n_shingles", "marks")
+    copies = staged(rows.select("doc_id", "set_key").join(sets.withColumnRenamed("doc_id", "first"), "set_key")
+                    .where("doc_id <> first").select("doc_id", "set_key"), "copies")
+    banded = rows.join(small_side(copies), ["doc_id", "set_key"], "left_anti").select(
+        "doc_id", "n_shingles", F.explode("bands").alias("b"))
+    sharing = sharing_documents(banded.select("doc_id", "b.band", F.explode("b.signatures").alias("signature")))
+    members = sharing.join(banded.select("doc_id", "n_shingles", "b.band", "b.marks"), ["doc_id", "band"]).drop("band")
     clusters = connected_components(link_groups(members, close_marks(percent), "1", block_rows))
     clusters = staged(clusters.unionAll(clusters.select(F.col("component").alias("node"), "component")).distinct()
                       .select(F.col("node").alias("doc_id"), F.col("component").alias("group")), "clusters")

@@ -38,10 +38,6 @@ def read_star(store: TableStore) -> S.Star:
     return S.Star(**{name: store.read(name, STAR_SCHEMAS[name]) for name in STAR_TABLES})
 
 
-def _violations_of(df: DataFrame, rows: list, label) -> list[str]:
-    return [label(r) for r in rows]
-
-
 def validate_table(store: TableStore, table: str, written: DataFrame) -> list[str]:
     """Key, required-value, unique-date and reference violations of a written version."""
     problems: list[str] = []

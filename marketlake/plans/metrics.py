@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import (
     days_between, exact_mean, exact_percent, exact_ratio, hours_between, round_money,
 )
+from marketlake.operators.constraints import union_all
 from marketlake.operators.median import exact_median
 from marketlake.plans.star import Star
 from marketlake.schemas import NON_REVENUE_STATUSES
@@ -332,6 +333,32 @@ def delivery_days_quantiles_approx(star: Star, quantiles: Sequence[float] = (0.5
                            F.col("approx_days").cast("long"), "n_orders")
 
 
+#: The eight business questions, with the column that tells the rows of each answer apart.
+BUSINESS_METRICS = {
+    "monthly_revenue": "order_month", "top_categories": "product_category_name_english",
+    "state_revenue": "state", "funnel_stages": "stage", "delivery_time": None,
+    "repeat_customer_rate": None, "payment_mix": "payment_type",
+    "freight_ratio": "product_category_name_english",
+}
+
+
+def business_metrics(star: Star) -> DataFrame:
+    """All eight answers as one table: metric, group_value, measure, value.
+
+    One row for every value of every answer's rows; nulls are kept.  The group is
+    null for answers of a single row.
+    """
+    parts = []
+    for name, group in BUSINESS_METRICS.items():
+        answer = globals()[name](star)
+        values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("decimal(22,2)").alias("value"))
+                  for c in answer.columns if c != group]
+        parts.append(answer.select(
+            F.lit(name).alias("metric"), (F.col(group) if group else F.lit(None)).cast("string").alias("group_value"),
+            F.inline(F.array(*values))))
+    return union_all(parts)
+
+
 REVIEW_SCORES = (1, 2, 3, 4, 5)
 
 

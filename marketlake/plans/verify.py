@@ -7,6 +7,7 @@ instead of stopping, then gathers all issues in one small DataFrame.
 
 from __future__ import annotations
 
+import logging
 import traceback
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from marketlake.plans import metrics, views
 from marketlake.plans.star import Cleaned, Star
 from marketlake.schemas import STAR_BOUNDS, STAR_KEYS, STAR_REFERENCES, STAR_REQUIRED
 
+log = logging.getLogger(__name__)
+
 RAW_KEYS = {
     "raw_orders": ("order_id",),
     "raw_order_items": ("order_id", "order_item_id"),
@@ -177,17 +180,15 @@ def _describe(exc: BaseException) -> str:
 def verify_metrics(spark: SparkSession, star: Star) -> DataFrame:
     """Run the control checks and the eight metrics, recording every failure.
 
-    Each metric runs as its own job so one failure never stops the rest; the
+    The control totals come first and are logged.  Each metric runs as its own job so one failure never stops the rest; the
     plausibility checks fail when their metric failed or was empty.  Only the
     verdict rows are collected.  Columns: check_name, passed, n, detail.
     """
     verdicts: list[tuple] = []
     try:
-        totals = control_totals(star).first()
-        verdicts.append(("control_totals", totals["n_items"] > 0, totals["n_items"],
-                         None if totals["n_items"] > 0 else "the star holds no items"))
-    except Exception as exc:  # a failed check is recorded, not raised
-        verdicts.append(("control_totals", False, None, _describe(exc)))
+        log.info("control totals: %s", control_totals(star).first().asDict())
+    except Exception as exc:  # the checks below say which table can't be read
+        log.warning("no control totals: %s", _describe(exc))
     try:
         orphan = orphan_items(star).first()
         verdicts.append(("orphan_items", not orphan["is_issue"], orphan["n_orphan_items"],

@@ -2,17 +2,19 @@
 
 Plain Parquet has no MERGE and overwriting a table from a read of itself
 destroys it, so every change is written as a new version folder
-``<root>/<table>/v000001`` and published by replacing a small pointer file
-``<root>/<table>/_CURRENT``.  Readers follow the pointer, so a rejected or
-interrupted load leaves the earlier version readable.  Versions are written
-with Spark's committer (one ``_SUCCESS`` per complete version); the pointer is
-written through the Hadoop file system of the path, so the same code works on
-local disks, HDFS and object stores.  One writer per table is assumed.
+``<root>/<table>/v000001`` and published by an empty marker file in it.  Readers
+take the newest marked version, so a rejected or interrupted load leaves the
+earlier version readable.  Several tables that belong together are released
+together: a release lists the version of each, and its readers never see one
+table of a load without the others.  One writer per table is assumed.
+
+Catalog names are views over a version's files.  Every session looks the text of
+a view up again for each query, so all of them see the latest version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,6 +22,8 @@ from pyspark.sql import types as T
 #: An empty file in a version's folder that makes the version readable.  It is never changed or
 #: removed, so a load that stops at any moment leaves the earlier version published.
 MARKER = "_PUBLISHED"
+#: The table that lists the versions released together, one row per table.
+RELEASES = "_releases"
 
 
 class ValidationError(RuntimeError):
@@ -115,19 +119,9 @@ class TableStore:
         return path
 
     def _register(self, table: str, path: str) -> None:
-        """Point the catalog table at a version; a new schema needs a new catalog entry."""
-        if not self.namespace:
-            return
-        ident = f"`{self.namespace}`.`{table}`"
-        known = self.spark.catalog.tableExists(f"{self.namespace}.{table}")
-        if known and self.spark.table(ident).schema != self.spark.read.parquet(path).schema:
-            self.spark.sql(f"DROP TABLE {ident}")
-            known = False
-        if known:
-            self.spark.sql(f"ALTER TABLE {ident} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {ident}")
-        else:
-            self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{path}'")
+        """Point the catalog name of a table at a version, with the version's schema."""
+        if self.namespace:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{table}` AS SELECT * FROM parquet.`{path}`")
 
     def register_all(self, tables) -> None:
         """Register the published versions of ``tables`` in the catalog namespace."""
@@ -135,3 +129,20 @@ class TableStore:
             path = self.current_path(t)
             if path:
                 self._register(t, path)
+
+    # -- releases ----------------------------------------------------------------
+    def release(self, tables: Sequence[str], namespace: str | None = None) -> None:
+        """Make the newest versions of several tables visible together.
+
+        With ``namespace`` their catalog names follow, one right after the other.
+        """
+        paths = [(t, self.current_path(t)) for t in tables]
+        self.publish(RELEASES, self.spark.createDataFrame(paths, "table_name string, path string"))
+        if namespace:
+            TableStore(self.spark, self.root, namespace).register_all(tables)
+
+    def released(self) -> dict[str, str]:
+        """The folder of each table in the newest release; empty before the first one."""
+        if not self.exists(RELEASES):
+            return {}
+        return {r["table_name"]: r["path"] for r in self.read(RELEASES).collect()}

@@ -18,7 +18,7 @@ stopped part-way is simply rerun.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import constraints as C
@@ -39,29 +39,28 @@ def read_star(store: TableStore) -> S.Star:
 
 
 def validate_table(store: TableStore, table: str, written: DataFrame) -> list[str]:
-    """Key, required-value, unique-date and reference violations of a written version."""
-    problems: list[str] = []
-    keys = STAR_KEYS[table]
-    dup = C.primary_key_violations(written, table, keys)
-    dup_summary = dup.agg(F.count(F.lit(1)).alias("n"), F.sum("n_rows").alias("rows"),
-                          F.max("has_null").alias("nulls")).first()
-    if dup_summary["n"]:
-        problems.append(f"{dup_summary['n']} repeated or null keys {keys} "
-                        f"({dup_summary['rows']} rows, null part: {bool(dup_summary['nulls'])})")
-    for r in C.null_counts(written, table, STAR_REQUIRED[table]).filter("null_count > 0").collect():
-        problems.append(f"{r['null_count']} nulls in required column {r['column_name']}")
+    """Key, required-value, unique-date and reference violations of a written version.
+
+    All checks are branches of one job.
+    """
+    keys = list(STAR_KEYS[table])
+
+    def check(counted: DataFrame, text: Column, n: str) -> DataFrame:
+        return counted.select(text.alias("problem"), F.col(n).cast("long").alias("n"))
+
+    repeated = C.primary_key_violations(written, table, keys).agg(F.count("*").alias("n"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows"))
+    checks = [
+        check(repeated, F.format_string(f"repeated or null keys {keys} (%d rows)", "rows"), "n"),
+        check(C.null_counts(written, table, STAR_REQUIRED[table]),
+              F.concat(F.lit("nulls in required column "), "column_name"), "null_count")]
     if table == "dim_date":
-        r = C.repeated_values(written, "date").first()
-        if r["n_repeated"]:
-            problems.append(f"{r['n_repeated']} calendar dates appear more than once")
+        checks.append(check(C.repeated_values(written, "date"), F.lit("calendar dates appear more than once"), "n_repeated"))
     for child, col, parent, pcol in STAR_REFERENCES:
-        if child != table:
-            continue
-        parent_df = store.read(parent, STAR_SCHEMAS[parent])
-        r = C.reference_violations(written, col, parent_df, pcol, f"{child}.{col}").first()
-        if r["n_violations"]:
-            problems.append(f"{r['n_violations']} values of {child}.{col} match no {parent}.{pcol}")
-    return problems
+        if child == table:
+            parent_df = store.read(parent, STAR_SCHEMAS[parent])
+            checks.append(check(C.reference_violations(written, col, parent_df, pcol, f"{child}.{col}"),
+                                F.lit(f"values of {child}.{col} match no {parent}.{pcol}"), "n_violations"))
+    return [f"{r['n']} {r['problem']}" for r in C.union_all(checks).where("n > 0").collect()]
 
 
 def check_input_bounds(table: str, cleaned_input: DataFrame) -> None:

@@ -19,7 +19,7 @@ from marketlake.operators.upsert import insert_if_absent as _insert_if_absent
 from marketlake.operators.profile import profile_nulls as _profile_nulls
 from marketlake.operators.profile import profile_table as _profile_table
 from marketlake.functions import nan_to_null as _nan_to_null
-from marketlake.plans import cleaning, load, metrics, verify, views
+from marketlake.plans import cleaning, insights, load, metrics, verify, views
 from marketlake.plans import star as S
 from marketlake.session import new_work_dir
 from marketlake.sources.raw import RawTables
@@ -208,6 +208,23 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.customer_cohorts(_star(spark, data_dir))
 
 
+def review_response_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = cleaning.clean_reviews(_raw(spark, data_dir)["raw_order_reviews"])
+    return insights.review_response_median(_star(spark, data_dir), reviews)
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_rfm(_star(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.products_bought_together(_star(spark, data_dir))
+
+
+def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.freight_by_distance(_star(spark, data_dir), geo_centroids(spark, data_dir))
+
+
 def vw_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.publish_view(_star(spark, data_dir), "vw_monthly_revenue")
 

@@ -526,12 +526,12 @@ def late_delivery_review_gap(star: Star, reviews: DataFrame) -> DataFrame:
         F.count(F.when(late, score)).alias("cl"),
         F.count_if(~late).alias("no"), F.sum(F.when(~late, score)).alias("so"),
         F.count(F.when(~late, score)).alias("co"))
+    so, co, sl, cl = (F.col(c).cast("decimal(19,0)") for c in ("so", "co", "sl", "cl"))  # products of longs could overflow
     out = monthly.select("order_month", F.col("nl").cast("long").alias("n_late_reviews"),
                          exact_mean("sl", "cl").alias("avg_score_late"),
                          F.col("no").cast("long").alias("n_on_time_reviews"),
                          exact_mean("so", "co").alias("avg_score_on_time"),
-                         exact_ratio(F.col("so") * F.col("cl") - F.col("sl") * F.col("co"),
-                                     F.col("cl") * F.col("co")).alias("score_gap"))
+                         exact_ratio(so * cl - sl * co, cl * co).alias("score_gap"))
     return out.orderBy("order_month")
 
 
@@ -658,7 +658,7 @@ def review_response_time(star: Star, reviews: DataFrame,
         F.sum(F.col("us").cast("decimal(38,0)")).alias("su"),  # a long sum could overflow
         F.count_if(F.col("us") <= window_hours * 3_600_000_000).alias("nw"))
     return (monthly.select("order_month", F.col("n").cast("long").alias("n_reviews"),
-                           exact_ratio("su", F.col("n") * F.lit(3_600_000_000))
+                           exact_ratio("su", F.col("n").cast("decimal(19,0)") * F.lit(3_600_000_000))
                            .alias("avg_response_hours"),
                            exact_percent("nw", "n").alias("pct_answered_in_window"))
             .orderBy("order_month"))

@@ -17,6 +17,7 @@ import duckdb
 import pytest
 
 from marketlake import jobs
+from marketlake.plans import insights_sql as I
 from marketlake.plans import load_sql as L
 from marketlake.plans import metrics_sql as M
 from marketlake.plans import star_sql as S
@@ -74,6 +75,10 @@ CASES = {
                                  M.INSTALLMENT_MIX_BY_MONTH_SQL),
     "review_response_time": (jobs.review_response_time, M.REVIEW_RESPONSE_TIME_SQL),
     "customer_cohorts": (jobs.customer_cohorts, M.CUSTOMER_COHORTS_SQL),
+    "review_response_median": (jobs.review_response_median, I.REVIEW_RESPONSE_MEDIAN_SQL),
+    "customer_rfm": (jobs.customer_rfm, I.CUSTOMER_RFM_SQL),
+    "products_bought_together": (jobs.products_bought_together, I.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "freight_by_distance": (jobs.freight_by_distance, I.FREIGHT_BY_DISTANCE_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),
     "check_revenue_positive": (jobs.check_revenue_positive, V.CHECK_REVENUE_POSITIVE_SQL),

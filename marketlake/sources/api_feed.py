@@ -45,8 +45,10 @@ def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*cols)
 
 
-def parse_responses(feed: DataFrame, schema: T.StructType = PRODUCT_SCHEMA) -> DataFrame:
+def parse_responses(feed: DataFrame, schema: T.StructType | str = PRODUCT_SCHEMA) -> DataFrame:
     """Per response: the parsed product array, or null for an error or an unparseable body."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     parsed = F.from_json("body", T.ArrayType(schema), {"mode": "PERMISSIVE"})
     ok = F.col("http_status") == 200
     return feed.select("fetched_at", "request_url", "http_status",

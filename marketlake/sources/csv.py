@@ -68,7 +68,8 @@ def land_csv(spark: SparkSession, store: TableStore, path: str, table: str,
     return spark.read.parquet(published).count()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system its path names."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -90,7 +91,7 @@ def land_raw_tables(spark: SparkSession, source_dir: str, store: TableStore,
     report = []
     for file_name, table in manifest.items():
         path = f"{source_dir.rstrip('/')}/{file_name}"
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             report.append((table, "skipped", None))
             continue
         report.append((table, "loaded", land_csv(spark, store, path, table)))

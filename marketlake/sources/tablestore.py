@@ -83,6 +83,12 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
 
+    def tables(self, folder: str) -> list[str]:
+        """The published tables directly under a folder of the store, by name."""
+        p, fs = self._fs(f"{self.root}/{folder}")
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n for n in names if self.exists(f"{folder}/{n}"))
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The published version; an empty frame of ``schema`` when never published."""
         path = self.current_path(table)

@@ -1,7 +1,7 @@
 """Extract the main text of web pages after removing what a site repeats.
 
 Each page is parsed into elements.  The subtrees of its containers are hashed and counted per host
-with Spark; a subtree found on many pages of a host is part of that site's template and is deleted.
+with Spark; text in a subtree found on many pages of a host is part of that site's template and is deleted.
 Menus, footers, forms and the like are deleted by their tags and names, also where they differ from
 page to page.
 """
@@ -18,9 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import small_side, staged
+from marketlake.llm.common import staged
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/a-zA-Z][^<]*\Z""", re.S)
+#: A comment, a declaration, a tag or a cut-off last tag.  Quotes count only after an equals sign.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|"""
+                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>|<[/a-zA-Z][^<]*\Z""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Their content is no markup and ends only at their own end tag.
@@ -37,18 +39,23 @@ ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 #: Elements that never belong to an article's text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "menu", "button", "select", "dialog", "svg", "object", "audio",
          "video", "canvas", "template", "datalist", *RAW}
-#: Words in class, id and role that mark such parts.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|"
-    r"alert|popup|modal|overlay|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|"
-    r"replies|reply|respond|related|recommended|share|sharing|social|newsletter|subscribe|subscription|signup|login|"
-    r"search|pagination|pager|toolbar|widget|skip-link|contentinfo|complementary)(?:$|[\s_-])", re.I)
+#: Words in class, id and role that mark such parts, alone or with words about layout.
+ASIDE_WORDS = set("""
+    ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice alert
+    popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments disqus
+    replies reply respond related recommended share sharing social newsletter subscribe subscription signup login search
+    pagination pager toolbar widget contentinfo complementary""".split())
+LAYOUT_WORDS = set("""
+    area article bar block blog bottom box button buttons center col column container content fixed footer form global group
+    header holder icons inner item items left link links list main mobile outer page panel post posts primary right row
+    secondary section site skip slot sticky text title top unit wrap wrapper""".split())
 #: Words that mark boxes whose articles and headings are not those of the page.
 OTHER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|cookies?|consent|gdpr|popup|modal|"
     r"comments?(?!-open|-closed)|disqus|replies|reply|respond|related|recommended|newsletter|subscribe|subscription|signup)"
     r"(?:$|[\s_-])", re.I)
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "article", "main", "body", "html"}
+DATA = {"table", "ul", "ol", "dl", "figure"}
 ITEMS = {"li", "dt", "dd", "tr", "td", "th", "tbody", "thead", "tfoot", "figcaption", "summary"}
 
 
@@ -162,8 +169,8 @@ def own_content(top: Element) -> set[int]:
 def containers(source: str, root: Element) -> Iterator[Element]:
     """Elements that may be part of a template: containers that hold no article and no main heading.
 
-    Single list items and table cells count only as links outside articles, since equal values stand in
-    the lists and tables of many articles.
+    Lists, tables and their parts count only as links outside articles, since equal values, and even whole
+    tables, stand in many articles of a site.
     """
     order = list(walk(root))
     holds = holders(order, lambda e: e.tag in ("article", "main", "h1"))
@@ -172,36 +179,46 @@ def containers(source: str, root: Element) -> Iterator[Element]:
         if e.tag in ("article", "main"):
             article_end = max(article_end, e.end)
         if e.tag in BLOCKS and e.tag not in PROSE and id(e) not in holds and (
-                e.tag not in ITEMS or e.start >= article_end and "<a " in source[e.start:e.end].lower()):
+                e.tag not in DATA and e.tag not in ITEMS or e.start >= article_end and "<a " in source[e.start:e.end].lower()):
             yield e
 
 
+def named_aside(element: Element) -> bool:
+    """Whether one of an element's names consists of words for asides and layout only, such as ``footer-links``."""
+    for name in element.names.lower().split():
+        words = {w for w in re.split(r"[-_\d]+", name) if w}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | LAYOUT_WORDS:
+            return not (name == "menu" and element.tag in ("table", "dl"))  # a list of dishes
+    return False
+
+
 def is_aside(element: Element, in_article: bool) -> bool:
     """Whether an element's tag or names show that it is not part of the main text."""
     return (element.tag in ASIDE or element.tag == "header" and not in_article
-            or element.tag not in ("html", "body", "article", "main") and bool(element.names and ASIDE_NAMES.search(element.names))
+            or element.tag not in ("html", "body", "article", "main") and bool(element.names) and named_aside(element)
             or element.tag == "article" and "comment" in element.names.lower())
 
 
 def main_text(source: str, template: set[int]) -> str:
-    """The main text of a page: one line per block, without the subtrees in ``template``.
+    """The main text of a page: one line per block, without those in a subtree of ``template``."""
+    return "\n".join(line for line, inside in main_lines(source) if template.isdisjoint(inside))
+
+
+def main_lines(source: str) -> list[tuple[str, list[int]]]:
+    """The lines of a page's main text, each with the hashes of the containers around it that may be template.
 
     Articles are taken where the page marks any, else its ``main`` element, else the body.  Where all of
     these stand in a part that looks like an aside, such as a form around the whole page, that part is
     kept and only the asides in it are deleted.
     """
-    return text_below(parse(source), source, template)
-
-
-def text_below(root: Element, source: str, template: set[int]) -> str:
-    """The main text of a parsed page."""
-    dropped = {id(e) for e in containers(source, root) if subtree_hash(source, e) in template} if template else set()
+    root = parse(source)
+    possible = {id(e) for e in containers(source, root)}
 
     def visible(top: Element, in_article: bool) -> Iterator[Element]:
         waiting = [top]
         while waiting:
             element = waiting.pop()
-            if id(element) in dropped or is_aside(element, in_article):
+            if is_aside(element, in_article):
                 continue
             yield element
             waiting.extend(x for x in reversed(element.content) if not isinstance(x, str))
@@ -214,25 +231,31 @@ def text_below(root: Element, source: str, template: set[int]) -> str:
             outer.append(top)
             end = top.end
 
-    lines: list[str] = []
+    lines: list[tuple[str, list[int]]] = []
     words: list[str] = []
+    around: list[Element] = []  # the open containers that may be template
+    hashes: dict[int, int] = {}
 
     def finish() -> None:
         if line := " ".join(html.unescape("".join(words)).split()):
-            lines.append(line)
+            for e in around:
+                if id(e) not in hashes:
+                    hashes[id(e)] = subtree_hash(source, e)
+            lines.append((line, [hashes[id(e)] for e in around]))
         words.clear()
 
     for top in outer:
         own: set[int] | None = None  # found at the first aside, as many articles have none
         waiting: list[Element | str | None] = [top]
+        ends: list[bool] = []  # for each open block, whether it may be template
         while waiting:
             part = waiting.pop()
             if part is None:
                 finish()
+                if ends.pop():
+                    around.pop()
             elif isinstance(part, str):
                 words.append(part)
-            elif part is not top and id(part) in dropped:
-                continue
             else:
                 if part is not top and is_aside(part, top.tag != "html"):
                     own = own_content(top) if own is None else own
@@ -241,11 +264,14 @@ def text_below(root: Element, source: str, template: set[int]) -> str:
                 if part.tag in BLOCKS:
                     finish()
                     waiting.append(None)
+                    ends.append(id(part) in possible)
+                    if ends[-1]:
+                        around.append(part)
                 elif part.tag == "br":
                     words.append(" ")
                 waiting.extend(reversed(part.content))
     finish()
-    return "\n".join(lines)
+    return lines
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
@@ -256,27 +282,27 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     however many pages the host has.  Pages with the same main text count as one, so that copies of a
     page never make its own text a template.  Null and empty pages have an empty text; pages without an
     address share one nameless host.  Repeated rows are kept; other columns are ignored.
+
+    Pages are parsed once.  From then on only their main text is kept, and only pages with a subtree that
+    could be template are joined with the templates.
     """
+    @F.pandas_udf("array<struct<text: string, inside: array<bigint>>>")
+    def lines(sources: pd.Series) -> pd.Series:
+        return pd.Series([[{"text": text, "inside": inside} for text, inside in main_lines(s)] for s in sources], dtype=object)
+
     host = F.lower(F.regexp_extract(F.coalesce(url_column, F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1))
-    rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
-                        F.coalesce(html_column, F.lit("")).alias("html"), F.xxhash64(host).alias("host"))
-    rows = rows.withColumn("page", F.xxhash64("host", "html"))
-
-    @F.pandas_udf("content bigint, subtrees array<bigint>")
-    def parts(sources: pd.Series) -> pd.DataFrame:
-        found = [(text_hash(text_below(root, s, set())), list({subtree_hash(s, e) for e in containers(s, root)}))
-                 for s, root in ((s, parse(s)) for s in sources)]
-        return pd.DataFrame(found, columns=["content", "subtrees"])
-
-    @F.pandas_udf("string")
-    def text(sources: pd.Series, templates: pd.Series) -> pd.Series:
-        return pd.Series([main_text(s, set() if t is None else set(t)) for s, t in zip(sources, templates)], dtype=object)
-
-    found = staged(rows.select("host", "page", parts("html").alias("parts")).select(
-        "host", "page", "parts.content", F.explode("parts.subtrees").alias("subtree")), "subtrees")
+    parsed = staged(pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.xxhash64(host).alias("host"),
+                                 lines(F.coalesce(html_column, F.lit(""))).alias("lines")), "page-lines")
+    parsed = parsed.withColumn("subtrees", F.array_distinct(F.flatten("lines.inside")))
+    plain, framed = parsed.where("size(subtrees) = 0"), parsed.where("size(subtrees) > 0")
+    framed = framed.withColumn("content", F.xxhash64("lines.text")).withColumn("page", F.xxhash64("host", "content", "subtrees"))
+
+    found = staged(framed.select("host", "page", "content", F.explode("subtrees").alias("subtree")).distinct(), "subtrees")
     repeated = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= least_pages)
     # Each page gets its own part of the template, so no row grows with the number of a host's pages.
-    templates = found.join(small_side(repeated.drop("n")), ["host", "subtree"], "left_semi").groupBy("page").agg(
+    templates = found.join(repeated.drop("n"), ["host", "subtree"], "left_semi").groupBy("page").agg(
         F.collect_set("subtree").alias("template"))
-    return rows.join(small_side(templates, 50_000), "page", "left").select(
-        "page_id", "url", text("html", "template").alias("text"))
+    kept = F.filter("lines", lambda line: ~F.coalesce(F.arrays_overlap(line["inside"], F.col("template")), F.lit(False)))
+    cleaned = framed.join(templates, "page", "left").withColumn("lines", kept)
+    return plain.select("page_id", "url", "lines").unionAll(cleaned.select("page_id", "url", "lines")).select(
+        "page_id", "url", F.array_join("lines.text", "\n").alias("text"))

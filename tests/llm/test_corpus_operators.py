@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pandas as pd
@@ -179,6 +180,35 @@ def test_other_articles_stay_out():
     assert main_text(f"<article><h1>Title</h1>Text{other}</article>{other}", set()) == "Title\nText"
 
 
+def test_repeated_tables_of_articles_stay(spark):
+    table = "<table><tr><td>Flour</td><td>500 g</td></tr></table>"
+    pages = [f"<article><h1>Bread {i}</h1>{table}<div>Rate this recipe</div></article>" for i in range(7)]
+    assert page_texts(spark, pages) == [f"Bread {i}\nFlour\n500 g" for i in range(7)]
+
+
+def test_unnamed_frame_around_pages_without_an_article(spark):
+    pages = [f"<div>Acme Ltd, since 1990</div><div><p>Story {i}</p></div><div>Call us <p>now</p></div>" for i in range(6)]
+    assert page_texts(spark, pages) == [f"Story {i}" for i in range(6)]
+    assert page_texts(spark, pages[:4])[0] == "Acme Ltd, since 1990\nStory 0\nCall us\nnow"
+
+
+def test_names_with_other_words_stay():
+    kept = "<h2 class='notice-period'>A</h2><div class='search-results'>B</div><p id='social-history'>C</p><table class='menu'><td>D</table>"
+    gone = "<div class='ad-banner-2'>x</div><p class='cookie_notice'>x</p><div class='share'>x</div><div class='post-comments'>x</div>"
+    assert main_text(f"<article><h1>T</h1>{kept}{gone}</article>", set()) == "T\nA\nB\nC\nD"
+
+
+def test_quotes_in_broken_tags():
+    assert main_text("<p data-x=don't>One<p>Two<p title='a > b'>Three", set()) == "One\nTwo\nThree"
+    started = time.process_time()
+    assert main_text("<p class=\"x>word " * 20_000, set()).count("word")
+    assert time.process_time() - started < 20  # quadratic time would take minutes
+
+
+def test_pages_in_an_empty_table(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string, text string")).count() == 0
+
+
 def test_usual_gpl_notices(spark):
     published = "under the terms of the GNU {}General Public License as published by the Free Software Foundation{} of the License"
     texts = {published.format("", ", either version 3"): "gpl-3", published.format("", "; either version 2"): "gpl-2",

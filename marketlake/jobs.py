@@ -10,6 +10,7 @@ return what they published, read back.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,16 @@ from marketlake.operators.profile import profile_table as _profile_table
 from marketlake.functions import nan_to_null as _nan_to_null
 from marketlake.plans import cleaning, insights, load, metrics, verify, views
 from marketlake.plans import star as S
+from marketlake.plans.catalog import create_tables
+from marketlake.schemas import STAR_TABLES
 from marketlake.session import new_work_dir
 from marketlake.sources.raw import RawTables
 from marketlake.sources.tablestore import TableStore
 
 
+log = logging.getLogger(__name__)
+
+
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)
 
@@ -34,37 +40,50 @@ def _star(spark: SparkSession, data_dir: str) -> S.Star:
     return S.build_star(_raw(spark, data_dir))
 
 
+def _staged_star(spark: SparkSession, data_dir: str) -> S.Star:
+    """The star for jobs that read its tables many times: each is built and written once."""
+    return S.staged(_star(spark, data_dir), new_work_dir(spark, "star"))
+
+
 # -- cleaning -------------------------------------------------------------------
 
 def geo_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.geo_centroids(_raw(spark, data_dir)["raw_geolocation"])
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _written(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Publish one cleaned table in place of its earlier version, log its counts and read it back."""
     raw = _raw(spark, data_dir)
-    return cleaning.clean_customers(raw["raw_customers"],
-                                    cleaning.geo_centroids(raw["raw_geolocation"]))
+    store = _fresh_store(spark, "clean")
+    store.publish(table, getattr(S.clean_all(raw), table))
+    cleaned = store.read(table)
+    counts = cleaning.cleaning_report(raw, table, cleaned).collect()
+    log.info("cleaned %s: %s", table, ", ".join(f"{r['measure']} {r['value']}" for r in counts))
+    return cleaned
+
+
+def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _written(spark, data_dir, "customers")
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    return cleaning.clean_products(raw["raw_products"], raw["raw_category_translation"])
+    return _written(spark, data_dir, "products")
 
 
 def clean_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_sellers(_raw(spark, data_dir)["raw_sellers"])
+    return _written(spark, data_dir, "sellers")
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_orders(_raw(spark, data_dir)["raw_orders"])
+    return _written(spark, data_dir, "orders")
 
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_order_items(_raw(spark, data_dir)["raw_order_items"])
+    return _written(spark, data_dir, "order_items")
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_payments(_raw(spark, data_dir)["raw_order_payments"])
+    return _written(spark, data_dir, "payments")
 
 
 def purchase_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +91,13 @@ def purchase_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.build_dim_date(_raw(spark, data_dir)["raw_orders"])
+    return _written(spark, data_dir, "dim_date")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_audit(_raw(spark, data_dir))
+    """The counts of every cleaning job, each table cleaned and written once."""
+    raw = _raw(spark, data_dir)
+    return cleaning.cleaning_audit(raw, S.staged(S.clean_all(raw), new_work_dir(spark, "cleaned")).tables())
 
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +107,7 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned order items converted to the items fact's declared types."""
-    return S.conform_fact_order_items(clean_order_items(spark, data_dir))
+    return S.conform_fact_order_items(cleaning.clean_order_items(_raw(spark, data_dir)["raw_order_items"]))
 
 
 # -- profiling --------------------------------------------------------------------
@@ -148,7 +169,7 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_time_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.delivery_time_hours(clean_orders(spark, data_dir))
+    return metrics.delivery_time_hours(cleaning.clean_orders(_raw(spark, data_dir)["raw_orders"]))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,11 +285,11 @@ def check_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verify.verify_metrics(spark, _star(spark, data_dir))
+    return verify.verify_metrics(spark, _staged_star(spark, data_dir))
 
 
 def revenue_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verify.revenue_consistency(_star(spark, data_dir))
+    return verify.revenue_consistency(_staged_star(spark, data_dir))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,9 +326,13 @@ def _staged_clean(spark: SparkSession, data_dir: str, store: TableStore) -> S.Cl
 
 
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star schema into a fresh store; rows per published table."""
+    """Create the star's namespace and tables in a fresh store, load them and release them together; rows per table."""
     store = _fresh_store(spark, "star")
-    return load.star_load(spark, store, _staged_clean(spark, data_dir, store))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{load.STAR_NAMESPACE}`")
+    create_tables(store)
+    counts = load.star_load(spark, store, _staged_clean(spark, data_dir, store))
+    store.release(STAR_TABLES, load.STAR_NAMESPACE)
+    return counts
 
 
 def _load_through(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -395,11 +420,17 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- profiling of the raw namespace, SQL access, API feed, whole chain -------------
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every table of the raw namespace registered over ``data_dir``."""
-    from marketlake.plans.refresh import profile_namespace, register_raw_namespace
+    """Profile every table of the raw namespace registered over ``data_dir`` and write the data-quality report.
+
+    The report has a row per table and, in ``raw_null_report``, a row per column.
+    """
+    from marketlake.plans.refresh import register_raw_namespace, write_quality_report
     namespace = f"profile_{uuid.uuid4().hex[:12]}"  # its own, so that other runs don't show in it
     register_raw_namespace(spark, data_dir, namespace)
-    return profile_namespace(spark, namespace)
+    try:
+        return write_quality_report(spark, namespace, _fresh_store(spark, "quality")).orderBy("table_name")
+    finally:
+        spark.sql(f"DROP DATABASE `{namespace}` CASCADE")  # names only: the tables' files stay
 
 
 ORDERS_BY_STATUS_SQL = """
@@ -435,7 +466,10 @@ def api_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_report(_raw(spark, data_dir)["api_product_feed"])
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land, profile, clean, load the star, publish views and verify, in one run."""
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Land, profile, clean, load the star, publish views and verify, in one run.
+
+    A run that stopped goes on when it is started again with the same ``root`` and ``run_id``.
+    """
     from marketlake.plans.refresh import full_refresh as run
-    return run(spark, data_dir, new_work_dir(spark, "refresh"))
+    return run(spark, data_dir, root or new_work_dir(spark, "refresh"), run_id)

@@ -16,7 +16,9 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import nan_to_null_column, parse_timestamp, unparseable
@@ -177,56 +179,41 @@ def build_dim_date(raw_orders: DataFrame, buffer_days: int = CALENDAR_BUFFER_DAY
         F.date_format("date", "yyyy-MM").alias("year_month"))
 
 
-def cleaning_audit(raw) -> DataFrame:
-    """The counts the cleaning jobs report, one row per (table_name, measure).
+def _measured(table: str, df: DataFrame, **measures: Column) -> DataFrame:
+    """Aggregates of one frame as rows: table_name, measure, value."""
+    wide = df.agg(*[e.cast("long").alias(n) for n, e in measures.items()])
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("measure"), F.col(n).alias("value")) for n in measures])))
 
-    Rows before and after for every cleaned table, centroid zips and customers
-    without coordinates, unknown categories and null weights, nulls per order
-    timestamp after parsing, null shipping limits, and calendar size and bounds.
-    ``raw`` maps raw table names to DataFrames.
-    """
-    centroids = geo_centroids(raw["raw_geolocation"])
-    customers = clean_customers(raw["raw_customers"], centroids)
-    raw_products = raw["raw_products"]
-    products = clean_products(raw_products, raw["raw_category_translation"])
-    orders = clean_orders(raw["raw_orders"])
-    items = clean_order_items(raw["raw_order_items"])
-    dim_date = build_dim_date(raw["raw_orders"])
-
-    def rows(table: str, df: DataFrame, **measures) -> DataFrame:
-        aggs = {name: expr for name, expr in measures.items()}
-        wide = df.agg(*[e.cast("long").alias(n) for n, e in aggs.items()])
-        return wide.select(F.inline(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(n).alias("measure"),
-                     F.col(n).alias("value")) for n in aggs])))
 
+def cleaning_report(raw, table: str, cleaned: DataFrame) -> DataFrame:
+    """The counts that one cleaning job reports: table_name, measure, value.
+
+    ``raw`` maps raw table names to DataFrames and ``cleaned`` is the job's result.
+    """
     n = F.count(F.lit(1))
-    parts = [
-        rows("customers", raw["raw_customers"], rows_before=n),
-        rows("customers", customers, rows_after=n,
-             without_coordinates=F.count_if(F.col("latitude").isNull())),
-        rows("customers", centroids, distinct_zips=n),
-        rows("products", raw_products, rows_before=n),
-        rows("products", keep_first(raw_products, ["product_id"]),
-             unknown_category=F.count_if(F.col("product_category_name").isNull()),
-             null_weight=F.count_if(F.col("product_weight_g").isNull()
-                                    | F.isnan("product_weight_g"))),
-        rows("products", products, rows_after=n,
-             unknown_english=F.count_if(F.col("product_category_name_english") == UNKNOWN)),
-        rows("sellers", raw["raw_sellers"], rows_before=n),
-        rows("sellers", clean_sellers(raw["raw_sellers"]), rows_after=n),
-        rows("orders", raw["raw_orders"], rows_before=n),
-        rows("orders", orders, rows_after=n,
-             **{f"null_{c}": F.count_if(F.col(c).isNull()) for c in ORDER_TIMESTAMPS}),
-        rows("order_items", raw["raw_order_items"], rows_before=n),
-        rows("order_items", items, rows_after=n,
-             null_shipping_limit_date=F.count_if(F.col("shipping_limit_date").isNull())),
-        rows("payments", raw["raw_order_payments"], rows_before=n),
-        rows("payments", clean_payments(raw["raw_order_payments"]), rows_after=n),
-        rows("dim_date", dim_date, rows=n, first_date_id=F.min("date_id"),
-             last_date_id=F.max("date_id")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if table == "dim_date":
+        return _measured(table, cleaned, rows=n, first_date_id=F.min("date_id"), last_date_id=F.max("date_id"))
+    source = raw[{"payments": "raw_order_payments"}.get(table, f"raw_{table}")]
+    after = {
+        "customers": lambda: {"without_coordinates": F.count_if(F.col("latitude").isNull())},
+        "products": lambda: {"unknown_english": F.count_if(F.col("product_category_name_english") == UNKNOWN)},
+        "orders": lambda: {f"null_{c}": F.count_if(F.col(c).isNull()) for c in ORDER_TIMESTAMPS},
+        "order_items": lambda: {"null_shipping_limit_date": F.count_if(F.col("shipping_limit_date").isNull())},
+    }.get(table, dict)()
+    parts = [_measured(table, source, rows_before=n), _measured(table, cleaned, rows_after=n, **after)]
+    if table == "customers":
+        parts.append(_measured(table, raw["raw_geolocation"].select("geolocation_zip_code_prefix").dropna().distinct(), distinct_zips=n))
+    if table == "products":
+        parts.append(_measured(table, keep_first(source, ["product_id"]),
+                               unknown_category=F.count_if(F.col("product_category_name").isNull()),
+                               null_weight=F.count_if(F.col("product_weight_g").isNull() | F.isnan("product_weight_g"))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def cleaning_audit(raw, cleaned: dict[str, DataFrame]) -> DataFrame:
+    """The reports of all cleaning jobs, one row per (table_name, measure).
+
+    ``cleaned`` maps the names of the cleaned tables to them.
+    """
+    return reduce(DataFrame.unionByName, [cleaning_report(raw, table, df) for table, df in cleaned.items()])

@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 from marketlake.operators import constraints as C
 from marketlake.operators.profile import profile_nulls, profile_summary
 from marketlake.plans import load, star as S, verify, views
+from marketlake.plans.catalog import create_tables
+from marketlake.plans.incremental import released_star
+from marketlake.schemas import STAR_TABLES
 from marketlake.sources.api_feed import feed_products
 from marketlake.sources.raw import RAW_TABLES, RawTables, raw_path
 from marketlake.sources.tablestore import TableStore
@@ -72,6 +75,13 @@ def null_report(spark: SparkSession, namespace: str = RAW_NAMESPACE) -> DataFram
     return C.union_all(profile_nulls(spark.table(f"`{namespace}`.`{n}`"), n) for n in names)
 
 
+def write_quality_report(spark: SparkSession, namespace: str, quality: TableStore) -> DataFrame:
+    """Publish the profile of every table of a namespace and the null report of every column; returns the former."""
+    quality.publish("raw_profile", profile_namespace(spark, namespace))
+    quality.publish("raw_null_report", null_report(spark, namespace))
+    return quality.read("raw_profile")
+
+
 class _Progress:
     """Which stages one run has finished; another run starts from nothing."""
 
@@ -91,19 +101,23 @@ class _Progress:
         return self.store.read(f"{self.run_id}_{stage}").first()["n_rows"]
 
 
-def full_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str | None = None,
+                 raw_namespace: str = RAW_NAMESPACE, star_namespace: str = load.STAR_NAMESPACE) -> DataFrame:
     """Land, profile, clean, load the star, publish views and verify; resumable.
 
     ``data_dir`` holds the raw sources as ``<table>.parquet``; everything the
     run publishes lives under ``root``.  A run that stopped goes on where it was when
-    it is started again with its ``run_id``; any other run does all the work.  Returns one row per stage (stage,
+    it is started again with its ``run_id``; any other run does all the work.  The catalog
+    names of raw tables, star tables and dashboard views follow the latest refresh of their
+    namespaces, so refreshes that run side by side need namespaces of their own.  Returns one row per stage (stage,
     status, n_rows) followed by the verification verdicts as stages named
     'verify:<check>'.
     """
-    raw_store = TableStore(spark, f"{root}/raw", namespace=RAW_NAMESPACE)
+    raw_store = TableStore(spark, f"{root}/raw", namespace=raw_namespace)
     quality = TableStore(spark, f"{root}/quality")
     clean_store = TableStore(spark, f"{root}/clean")
-    star_store = TableStore(spark, f"{root}/star", namespace=load.STAR_NAMESPACE)
+    star_store = TableStore(spark, f"{root}/star")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{star_namespace}`")
     progress = _Progress(TableStore(spark, f"{root}/_progress"), run_id or uuid.uuid4().hex)
     report: list[tuple] = []
 
@@ -130,9 +144,7 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str | No
 
     def profile() -> int:
         raw_store.register_all(RAW_TABLES + ("raw_api_products",))
-        quality.publish("raw_profile", profile_namespace(spark, RAW_NAMESPACE))
-        quality.publish("raw_null_report", null_report(spark, RAW_NAMESPACE))
-        return quality.read("raw_profile").count()
+        return write_quality_report(spark, raw_namespace, quality).count()
 
     def raw_from_store() -> dict[str, DataFrame]:
         return {t: raw_store.read(t) for t in RAW_TABLES}
@@ -147,16 +159,19 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str | No
         return S.Cleaned(**{n: clean_store.read(n) for n in CLEANED_TABLES})
 
     def load_star() -> int:
+        create_tables(star_store)
         counts = load.star_load(spark, star_store, cleaned_from_store())
+        star_store.release(STAR_TABLES, star_namespace)
         return counts.agg(F.sum("n_rows")).first()[0]
 
     def publish_views() -> int:
-        return len(views.publish_views(load.read_star(star_store)))
+        views.publish_dashboard(spark, star_namespace)
+        return len(views.VIEW_NAMES)
 
     verdicts: list[tuple] = []
 
     def verify_stage() -> int:
-        result = verify.verify_metrics(spark, load.read_star(star_store))
+        result = verify.verify_metrics(spark, released_star(star_store))
         quality.publish("verification", result)
         return quality.read("verification").filter(~F.col("passed")).count()
 
@@ -164,8 +179,6 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, run_id: str | No
     run("profile", profile)
     run("clean", clean)
     run("load_star", load_star)
-    if progress.done("publish_views"):
-        views.publish_views(load.read_star(star_store))
     run("publish_views", publish_views)
     run("verify", verify_stage)
     for r in quality.read("verification").collect():

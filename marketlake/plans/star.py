@@ -16,6 +16,7 @@ tables: exactly what a load onto empty targets publishes.  Metrics take a
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,9 @@ class _Tables:
         return {name: getattr(self, name) for name in self.NAMES}
 
 
+Tables = TypeVar("Tables", bound=_Tables)
+
+
 class Star(_Tables):
     """The seven star tables: dim_date, dim_customers, dim_products, dim_sellers,
     fact_orders, fact_order_items and fact_payments."""
@@ -162,8 +166,8 @@ def clean_all(raw) -> Cleaned:
     )
 
 
-def staged(cleaned: Cleaned, folder: str) -> Cleaned:
-    """The cleaned tables written once as Parquet under ``folder`` and read back.
+def staged(cleaned: Tables, folder: str) -> Tables:
+    """Cleaned or star tables written once as Parquet under ``folder`` and read back.
 
     Each table is written on first use.  A load checks its input's bounds and
     then merges it; both passes read the staged files instead of repeating
@@ -180,7 +184,7 @@ def staged(cleaned: Cleaned, folder: str) -> Cleaned:
             return df.sparkSession.read.parquet(path)
         return make
 
-    return Cleaned(**{name: stage(name) for name in Cleaned.NAMES})
+    return type(cleaned)(**{name: stage(name) for name in cleaned.NAMES})
 
 
 def conform_all(cleaned: Cleaned) -> Star:

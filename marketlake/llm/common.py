@@ -35,6 +35,11 @@ def id_bucket(id_column: str, buckets: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % buckets
 
 
+def in_sample(id_column: str, share: float) -> Column:
+    """Whether a row belongs to a sample of about this share, by a hash of its id; any share above 0 counts."""
+    return F.pmod(F.xxhash64(id_column), F.lit(2 ** 62)) < F.lit(int(min(1.0, share) * 2 ** 62))
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame once to the shared work folder and read it back, which cuts its lineage."""
     path = new_work_dir(df.sparkSession, purpose)

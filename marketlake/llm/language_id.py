@@ -9,18 +9,18 @@ expectation-maximisation to the words of a bounded sample of labelled documents.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Runs of letters; a run of more than 32 is scored in parts of that length.
-LETTERS = re.compile(r"[^\W\d_]{1,32}")
+LETTERS = regex.compile(r"\p{L}{1,32}")
 UNKNOWN = "und"
 #: An odd multiplier that spreads letters over 64 bits, and the bits left of a code's first 20.
 SPREAD, LIKELY_BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(44)

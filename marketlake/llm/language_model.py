@@ -22,7 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import lower_ascii, split_words, staged
+from marketlake.llm.common import in_sample, lower_ascii, split_words, staged
 from marketlake.llm.packing import encoder
 
 END = 1  # the id that ends a text; one more than the largest id starts it
@@ -55,7 +55,7 @@ class AttentionModel:
         x = w["unit"][units] + w["place"]
         q, k, v = (times(x, w[name]) for name in ("query", "key", "value"))
         attention = q @ k.transpose(0, 2, 1)
-        np.minimum(attention, 30, out=attention)
+        np.clip(attention, -60, 30, out=attention)  # no row may add up to 0
         np.exp(attention, out=attention)
         attention *= CAUSAL
         total = times(attention, ONES)
@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, id_column: str
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, below = words + ends, float(np.log10(words + ends + distinct + bool(ends) + 1))
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    picked = lowered(training).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * min(1, sample / max(ends, 1))))
+    picked = lowered(training).where(in_sample("doc_id", sample / max(ends, 1)))
     own, end = encoder(path), np.array([END], "<u4").tobytes()
     texts = [np.frombuffer(x + end, "<u4") for x in own.encode([r["text"] for r in picked.orderBy("doc_id").collect()])]
     model = untrained(count_ids(counts, path, ends))

@@ -59,14 +59,19 @@ FURTHER = (
     *gpl_notices(3),
     *gpl_notices(2),
     Notice("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    Notice("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license"),
-    Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Notice("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license version 3"),
+    Notice("agpl-3", "gnu affero general public license as published by the free software foundation either version 3 of the license",
+           "gnu affero general public license as published by the free software foundation either version 3"),
+    Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    Notice("mpl-2", "licensed under the mozilla public license version 2 0", "mozilla public license version 2 0"),
     Notice("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Notice("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     Notice("cc0", "dedicated to the public domain under cc0 1 0 universal", "cc0 1 0"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-           "permission is hereby granted free of charge"),
+           "to any person obtaining a copy of this software"),
+    Notice("mit", "spdx license identifier mit", "license identifier mit"),
+    Notice("apache-2", "spdx license identifier apache 2 0", "license identifier apache 2 0"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "redistribution and use in source and binary forms"),
 )

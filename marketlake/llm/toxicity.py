@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.common import in_sample
+
 #: Runs of letters are the words looked at.
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -122,8 +124,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 4000, id_col
     This bound is what the fit reads; the labels are counted first.
     """
     known = labels.where(F.col(label_column).isNotNull()).select(id_column, F.col(label_column).alias("label"))
-    share = min(1.0, rows / max(1, known.count()))
-    picked = lambda df: df.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = rows / max(1, known.count())
+    picked = lambda df: df.where(in_sample(id_column, share))
     texts = picked(docs).select(id_column, F.coalesce(text_column, F.lit("")).alias("text"))
     return texts.join(picked(known), id_column).select("text", "label").orderBy("text", "label").toPandas()
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from marketlake.llm import language_id, toxicity
 from marketlake.llm.byte_pair import BytePairCoder, encode_documents
-from marketlake.llm.common import connected_components
+from marketlake.llm.common import connected_components, in_sample
 from marketlake.llm.exact_dedup import DigestIndex
 from marketlake.llm.html_text import extract_text, main_text
 from marketlake.llm.language_model import score_texts
@@ -209,6 +209,30 @@ def test_pages_in_an_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string, text string")).count() == 0
 
 
+def test_licences_that_share_wording(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "",
+        "Subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2", "The Mozilla Public License Version 1.1": "",
+        "under the GNU Affero General Public License, version 3": "agpl-3", "under the Affero General Public License, version 1": "",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2"}
+    found = by_id(scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[k]["labels"] for k in range(len(texts))] == list(texts.values())
+
+
+def test_number_signs_are_no_letters():
+    assert language_id.LETTERS.findall("½ ² ① Ⅳ 3 _ é") == ["é"]
+
+
+def test_small_shares_keep_some_rows(spark):
+    ids = spark.range(20_000)
+    assert ids.where(in_sample("id", 1.0)).count() == ids.where(in_sample("id", 7.0)).count() == 20_000
+    assert 120 < ids.where(in_sample("id", 0.01)).count() < 280
+    limit = in_sample("id", 1e-12)._jc.toString()  # billions of rows can't be made here, so the limit itself is read
+    assert int(limit.rstrip(")").split()[-1]) > 10 ** 6
+
+
 def test_usual_gpl_notices(spark):
     published = "under the terms of the GNU {}General Public License as published by the Free Software Foundation{} of the License"
     texts = {published.format("", ", either version 3"): "gpl-3", published.format("", "; either version 2"): "gpl-2",

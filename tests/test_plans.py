@@ -7,6 +7,8 @@ read only the columns a job uses.
 from __future__ import annotations
 
 from marketlake import jobs
+from marketlake.plans import cleaning
+from marketlake.sources.raw import read_raw
 
 
 def _plan(df) -> list[str]:
@@ -19,7 +21,8 @@ def _first(lines: list[str], *words: str) -> int:
 
 
 def test_item_dedupe_limits_each_key_before_its_first_shuffle(spark, small_dir):
-    lines = _plan(jobs.clean_order_items(spark, small_dir))
+    # The job returns the table it wrote; this is the plan that it writes.
+    lines = _plan(cleaning.clean_order_items(read_raw(spark, small_dir, "raw_order_items")))
     partial = _first(lines, "WindowGroupLimit", "Partial")
     # Lines further down the text run earlier; the only exchange runs between
     # the partial and the final limit.

@@ -20,9 +20,10 @@ from marketlake.operators.upsert import insert_if_absent as _insert_if_absent
 from marketlake.operators.profile import profile_nulls as _profile_nulls
 from marketlake.operators.profile import profile_table as _profile_table
 from marketlake.functions import nan_to_null as _nan_to_null
-from marketlake.plans import cleaning, insights, load, metrics, verify, views
+from marketlake.plans import cleaning, insights, load, metrics, verify, views, wording
 from marketlake.plans import star as S
 from marketlake.plans.catalog import create_tables
+from marketlake.plans.fixture import cut_fixture
 from marketlake.schemas import STAR_TABLES
 from marketlake.session import new_work_dir
 from marketlake.sources.raw import RawTables
@@ -246,6 +247,22 @@ def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.freight_by_distance(_star(spark, data_dir), geo_centroids(spark, data_dir))
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.recommend_products(_staged_star(spark, data_dir))
+
+
+def promise_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.promise_delivery(_star(spark, data_dir))
+
+
+def standardise_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wording.standardise_cities(_raw(spark, data_dir))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wording.complaint_words(_raw(spark, data_dir)["raw_order_reviews"])
+
+
 def vw_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.publish_view(_star(spark, data_dir), "vw_monthly_revenue")
 
@@ -417,6 +434,11 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _insert_if_absent(target, source, ["product_category_name"])
 
 
+def cut_test_fixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete landing of one in a hundred people, written to a fresh store."""
+    return cut_fixture(_raw(spark, data_dir), _fresh_store(spark, "fixture"))
+
+
 # -- profiling of the raw namespace, SQL access, API feed, whole chain -------------
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ scores over all people, pairs of products, and distances.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import days_between, exact_mean, exact_percent
@@ -94,6 +94,72 @@ def products_bought_together(star: Star, block: int = 1000) -> DataFrame:
     return pairs.select("product_a", "product_b", "n_orders", "n_orders_a", "n_orders_b", lift.alias("lift"))
 
 
+def recommend_products(star: Star, k: int = 10, many: int = 1000) -> DataFrame:
+    """The ``k`` products that each person most likely adds to what they own, from the revenue orders.
+
+    A candidate is held by somebody's order together with a product A that the person owns, and scores the
+    share of A's orders that hold it; the best A counts.  Equal scores go by product id.  Of the n products
+    that a person owns, at most n - 1 stand before a candidate in A's list, so its first k + n - 1 entries
+    are enough.  Only people who own more than ``many`` products are joined with whole lists, which keeps
+    the lists of all others short.  Orders without a customer record count in the scores.  Columns:
+    customer_unique_id, rank, product_id, score.
+    """
+    pairs = products_bought_together(star)
+    both = F.inline(F.array(*[
+        F.struct(F.col(f"product_{a}").alias("owned"), F.col(f"product_{b}").alias("product_id"),
+                 (F.col("n_orders") / F.col(f"n_orders_{a}")).alias("score")) for a, b in ("ab", "ba")]))
+    partners = staged(pairs.select(both), "partners")
+    buyers = revenue_orders(star.fact_orders).select("order_id", "customer_id").join(
+        star.dim_customers.select("customer_id", "customer_unique_id").dropna(), "customer_id")
+    owned = staged(star.fact_order_items.select("order_id", "product_id").join(buyers, "order_id").select(
+        "customer_unique_id", "product_id").distinct(), "owned")
+    sizes = owned.groupBy("customer_unique_id").agg(F.count("*").alias("n_owned"))
+    owners = owned.withColumnRenamed("product_id", "owned").join(sizes, "customer_unique_id")
+
+    best_first = [F.desc("score"), F.col("product_id")]
+    place = F.row_number().over(Window.partitionBy("owned").orderBy(*best_first))
+    short = partners.withColumn("place", place).where(F.col("place") < k + many)
+    offers = owners.where(F.col("n_owned") <= many).join(short, "owned").where(F.col("place") < k + F.col("n_owned")).select(
+        "customer_unique_id", "product_id", "score").unionByName(
+        owners.where(F.col("n_owned") > many).join(partners, "owned").select("customer_unique_id", "product_id", "score"))
+    new = offers.groupBy("customer_unique_id", "product_id").agg(F.max("score").alias("score")).join(
+        owned, ["customer_unique_id", "product_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy(*best_first))
+    return new.withColumn("rank", rank).where(F.col("rank") <= k).select("customer_unique_id", "rank", "product_id", "score")
+
+
+def promise_delivery(star: Star, cutoff: str = "2023-09-01", kept: int = 90, least: int = 1000) -> DataFrame:
+    """Days within which to promise each order from ``cutoff`` on, so that ``kept`` per cent arrive in time.
+
+    The promise is the exact percentile of the days that earlier orders took on the same way, from the
+    sellers' state to the customer's; where fewer than ``least`` of them arrived before the cutoff, to the
+    customer's state from anywhere; and else of all.  Goods from several states are a way of their own.
+    Only what is known at purchase is used.  Without any earlier delivery the promise is null.  Columns:
+    order_id, promised_days.
+    """
+    first_day = F.lit(cutoff).cast("date")
+    dates = star.dim_date.select(F.col("date_id").alias("order_purchase_date_id"), F.col("date").alias("purchase_date"))
+    state = F.upper(F.trim("state"))
+    origins = star.fact_order_items.select("order_id", "seller_id").join(
+        star.dim_sellers.select("seller_id", state.alias("origin")), "seller_id").groupBy("order_id").agg(
+        F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("several").alias("origin"))
+    orders = star.fact_orders.join(dates, "order_purchase_date_id").join(
+        star.dim_customers.select("customer_id", state.alias("goal")), "customer_id", "left").join(origins, "order_id", "left")
+    # From the narrowest group to the widest; the last one holds every order.
+    groups = {"way": F.concat_ws(" to ", F.coalesce("origin", F.lit("nowhere")), F.coalesce("goal", F.lit("nowhere"))),
+              "goal": F.concat(F.lit("to "), F.coalesce("goal", F.lit("nowhere"))), "all": F.lit("all")}
+    known = staged(orders.select("order_id", "purchase_date", F.col("order_delivered_customer_date").cast("date").alias("delivered"),
+                                 F.array(*groups.values()).alias("groups")), "ways")
+    past = known.where((F.col("purchase_date") < first_day) & (F.col("delivered") < first_day)).select(
+        F.explode("groups").alias("group"), F.datediff("delivered", "purchase_date").alias("days"))
+    limits = ranked_values(past, "group", "days", F.array(F.expr(f"({kept} * total + 99) div 100"))).where(
+        (F.col("total") >= least) | (F.col("group") == "all"))
+    chosen = known.where(F.col("purchase_date") >= first_day).select("order_id", F.posexplode("groups").alias("width", "group")).join(
+        limits.select("group", F.col("value").alias("days")), "group", "left")
+    return chosen.groupBy("order_id").agg(F.min_by("days", F.when(F.col("days").isNotNull(), F.col("width"))).alias("days")).select(
+        "order_id", F.when(F.col("days") < 0, 0).otherwise(F.col("days")).cast("int").alias("promised_days"))
+
+
 def distance_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
     """Great-circle distance between two places given in degrees."""
     a, b = F.radians(lat_a), F.radians(lat_b)

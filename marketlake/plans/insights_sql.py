@@ -58,3 +58,17 @@ SELECT CAST(floor(km / 100) * 100 AS INTEGER) AS distance_from_km, count(*) AS n
        {exact_ratio("sum(days)", "count(days)")} AS avg_delivery_days
 FROM items GROUP BY 1 ORDER BY 1
 """)
+
+RECOMMEND_PRODUCTS_SQL = over_star("""
+, baskets AS (SELECT DISTINCT i.order_id, i.product_id, o.customer_id FROM fact_order_items i JOIN revenue_orders o ON o.order_id = i.order_id),
+held AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
+partners AS (SELECT a.product_id AS owned, b.product_id, count(*) / any_value(h.n) AS score
+             FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+             JOIN held h ON h.product_id = a.product_id GROUP BY ALL),
+owners AS (SELECT DISTINCT c.customer_unique_id, b.product_id FROM baskets b JOIN dim_customers c ON c.customer_id = b.customer_id
+           WHERE c.customer_unique_id IS NOT NULL),
+offers AS (SELECT o.customer_unique_id, p.product_id, max(p.score) AS score FROM owners o JOIN partners p ON p.owned = o.product_id
+           WHERE (o.customer_unique_id, p.product_id) NOT IN (SELECT (customer_unique_id, product_id) FROM owners) GROUP BY ALL)
+SELECT customer_unique_id, row_number() OVER (PARTITION BY customer_unique_id ORDER BY score DESC, product_id) AS rank, product_id, score
+FROM offers QUALIFY rank <= 10
+""")

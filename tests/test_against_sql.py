@@ -22,6 +22,7 @@ from marketlake.plans import load_sql as L
 from marketlake.plans import metrics_sql as M
 from marketlake.plans import star_sql as S
 from marketlake.plans import verify_sql as V
+from marketlake.plans import wording_sql as W
 from marketlake.sources.raw import RAW_TABLES
 
 from table_folders import data_root
@@ -79,6 +80,9 @@ CASES = {
     "customer_rfm": (jobs.customer_rfm, I.CUSTOMER_RFM_SQL),
     "products_bought_together": (jobs.products_bought_together, I.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "freight_by_distance": (jobs.freight_by_distance, I.FREIGHT_BY_DISTANCE_SQL),
+    "recommend_products": (jobs.recommend_products, I.RECOMMEND_PRODUCTS_SQL),
+    "standardise_cities": (jobs.standardise_cities, W.STANDARDISE_CITIES_SQL),
+    "complaint_words": (jobs.complaint_words, W.COMPLAINT_WORDS_SQL),
     "control_totals": (jobs.control_totals, V.CONTROL_TOTALS_SQL),
     "orphan_items": (jobs.orphan_items, V.ORPHAN_ITEMS_SQL),
     "check_revenue_positive": (jobs.check_revenue_positive, V.CHECK_REVENUE_POSITIVE_SQL),

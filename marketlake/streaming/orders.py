@@ -42,7 +42,7 @@ def stage_order_rows(rows: DataFrame) -> DataFrame:
     return stage_fact_orders(parse_order_timestamps(rows), keep=("_ingest_seq",))
 
 
-def _changes(store: TableStore, table: str) -> str:
+def changes_folder(store: TableStore, table: str) -> str:
     """The folder of changes made since the table's published version."""
     base = store.current_path(table)
     return f"{table}-changes/after-{base.rsplit('/', 1)[-1] if base else 'nothing'}"
@@ -50,7 +50,7 @@ def _changes(store: TableStore, table: str) -> str:
 
 def merged_orders(store: TableStore, table: str) -> DataFrame:
     """The orders table with all changes applied."""
-    folder = _changes(store, table)
+    folder = changes_folder(store, table)
     parts = [store.read(f"{folder}/{batch}", APPLIED_SCHEMA) for batch in store.tables(folder)]
     return keep_last(union_all([store.read(table, APPLIED_SCHEMA), *parts]), ["order_id"])
 
@@ -63,7 +63,7 @@ def apply_order_batch(store: TableStore, table: str, batch: DataFrame, batch_id:
     if bad["purchase"] or bad["key"]:
         raise ValidationError(table, [f"{bad['purchase']} order rows lack a purchase time and {bad['key']} an order_id; "
                                       "the micro-batch was not applied"])
-    folder = _changes(store, table)
+    folder = changes_folder(store, table)
     store.publish(f"{folder}/batch-{batch_id:012d}", keep_last(stage_fact_orders(parsed, keep=("_ingest_seq",)), ["order_id"]))
     if len(store.tables(folder)) >= fold_after:
         store.publish(table, merged_orders(store, table))

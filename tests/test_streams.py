@@ -7,13 +7,15 @@ import itertools
 import json
 from decimal import Decimal
 
+from marketlake.plans.incremental import released_star
 from marketlake.schemas import RAW_SCHEMAS
 from marketlake.session import new_work_dir
 from marketlake.sources.tablestore import TableStore
 from marketlake.streaming.orders import read_orders_fact, start_orders_stream
 from marketlake.streaming.prices import FEED_SCHEMA, price_history, read_quotes, start_price_stream
+from marketlake.streaming.star import STREAMED, arrivals_report, run_star_stream
 
-from rows import order
+from rows import customer, item, order, payment, product, raw_tables
 
 START = dt.datetime(2024, 1, 30, 12)
 
@@ -55,3 +57,33 @@ def test_folding_order_changes_keeps_the_latest_rows(spark):
         start_orders_stream(spark, f"{arrivals}/*", store, checkpoint, fold_after=2).awaitTermination()
     assert store.exists("fact_orders")
     assert sorted((r["order_id"], r["order_status"]) for r in read_orders_fact(store).collect()) == [(f"o{k}", "delivered") for k in range(3)]
+
+
+def test_star_rows_wait_for_what_they_refer_to(spark):
+    """Orders come before customers and products, and one is corrected after an unreadable purchase time."""
+    arrivals, checkpoint = new_work_dir(spark, "arrivals"), new_work_dir(spark, "checkpoint")
+    store = TableStore(spark, new_work_dir(spark, "star"))
+    seller = ("s1", 1000, "city", "SP", 1)
+    steps = [
+        ({"raw_orders": [order("o1", "c1", "shipped", "2023-01-01 10:00:00", 9), order("o2", "c2", "shipped", "soon", 2)],
+          "raw_order_items": [item("o1", 1, 10.0, 1.0, 1), item("o2", 1, 5.0, 1.0, 2)], "raw_customers": [customer("c2", "bob", 2)],
+          "raw_sellers": [seller]}, {("dim_customers", "c2"), ("dim_sellers", "s1")}),
+        ({"raw_orders": [order("o1", "c1", "created", "2022-01-01 10:00:00", 1), order("o2", "c2", "shipped", "2023-02-01 10:00:00", 8)],
+          "raw_customers": [customer("c1", "ann", 1)], "raw_order_payments": [payment("o2", 1, "boleto", 1, 6.0, 1), payment("o3", 1, "boleto", 1, 6.0, 2)]},
+         {("dim_customers", "c1"), ("fact_orders", "o1"), ("fact_orders", "o2"), ("fact_payments", "o2|1")}),
+        ({"raw_products": [product("p1", None, 1)]}, {("dim_products", "p1"), ("fact_order_items", "o1|1"), ("fact_order_items", "o2|1")}),
+        ({}, set())]
+    published = set()
+    for k, (rows, more) in enumerate(steps):
+        raw = raw_tables(spark, **rows)
+        for table, _ in STREAMED.values():
+            raw[table].write.parquet(f"{arrivals}/{table}/a{k}")
+        run_star_stream(spark, arrivals, store, checkpoint, raw["raw_geolocation"], raw["raw_category_translation"])
+        published |= more
+        report = arrivals_report(store).collect()
+        assert {(r["table_name"], r["key_value"]) for r in report if r["status"] == "published"} == published
+    assert [tuple(r) for r in report if r["status"] == "waiting"] == [("fact_payments", "o3|1", 2, "waiting")]
+    star = released_star(store)
+    assert sorted((r["order_id"], r["order_status"], r["order_purchase_date_id"]) for r in star.fact_orders.collect()) == [
+        ("o1", "shipped", 20230101), ("o2", "shipped", 20230201)]
+    assert star.dim_date.count() == 31 + 121 and star.fact_order_items.count() == 2

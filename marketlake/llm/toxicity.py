@@ -7,6 +7,7 @@ of reaching each grade.  The output is the expected grade, from 0 (harmless) upw
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -66,6 +67,25 @@ class OrdinalModel(dict):
         return sigmoid(sums[:, None] - self.thresholds[None, :])
 
 
+def count_features(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All features of some texts, and how often each text has which of them.
+
+    Text ``r`` has the features numbered ``which[ends[r]:ends[r + 1]]``, each as often as the same part
+    of ``often`` says.  A text has thousands of them, so they are kept as plain numbers.  Last comes the
+    square root of each text's number of distinct words.
+    """
+    numbers: dict[str, int] = {}
+    which, often, ends, size = array("i"), array("i"), [0], []
+    for text in texts:
+        words = distinct_words(text)
+        found = Counter(f for w in words for f in features(w))
+        which.extend(numbers.setdefault(f, len(numbers)) for f in found)
+        often.extend(found.values())
+        ends.append(len(which))
+        size.append(max(1, len(words)))
+    return list(numbers), np.array(which), np.array(often), np.array(ends), np.array(size) ** 0.5
+
+
 def fit(texts: list[str], toxic: np.ndarray, most_features: int = 300, least_texts: int = 6, telling: int = 50,
         rounds: int = 300, rate: float = 0.05, shrink: float = 1e-3) -> OrdinalModel:
     """Fit one weight per feature and two thresholds to yes/no labels.
@@ -78,22 +98,24 @@ def fit(texts: list[str], toxic: np.ndarray, most_features: int = 300, least_tex
     some, others = int(toxic.sum()), int(len(toxic) - toxic.sum())
     if not some or not others:
         return OrdinalModel({}, np.array([40.0, 80.0]))
-    words = list(map(distinct_words, texts))
-    size = np.array([max(1, len(w)) for w in words]) ** 0.5
-    found = [Counter(f for w in text for f in features(w)) for text in words]
-    sums, square, number = (Counter(), Counter()), Counter(), Counter()
-    for counts, label, root in zip(found, toxic, size):
-        for f, n in counts.items():
-            sums[int(label)][f] += n / root
-            square[f] += (n / root) ** 2
-            number[f] += 1
-    contrast = {f: (sums[1][f] / some - sums[0][f] / others) / square[f] ** 0.5 for f, n in number.items() if n >= least_texts}
-    names = sorted(contrast, key=lambda f: (-abs(contrast[f]), f))[:most_features]
-    scale = np.array([(number[f] / square[f]) ** 0.5 for f in names])
-    place = {f: k for k, f in enumerate(names)}
-    cells = [(r, place[f], n / size[r]) for r, counts in enumerate(found) for f, n in counts.items() if f in place]
-    row, column, value = (np.array(x) for x in zip(*cells)) if cells else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-    strength = np.bincount(row, value * (column < telling) * np.array([contrast[f] > 0 for f in names])[column], len(texts))
+    features_of, which, often, ends, size = count_features(texts)
+    harmless, harmful, square, number = totals = np.zeros((4, len(features_of)))
+    for start, end, label, root in zip(ends, ends[1:], toxic, size):
+        at, share = which[start:end], often[start:end] / root
+        totals[int(label), at] += share
+        square[at] += share ** 2
+        number[at] += 1
+    enough = np.flatnonzero(number >= least_texts)
+    contrast = dict(zip(enough.tolist(), ((harmful / some - harmless / others)[enough] / square[enough] ** 0.5).tolist()))
+    chosen = sorted(contrast, key=lambda k: (-abs(contrast[k]), features_of[k]))[:most_features]
+    names = [features_of[k] for k in chosen]
+    scale = (number[chosen] / square[chosen]) ** 0.5
+    place = np.full(len(features_of), -1)
+    place[chosen] = np.arange(len(chosen))
+    cells = np.flatnonzero(place[which] >= 0)
+    row, column = np.searchsorted(ends, cells, side="right") - 1, place[which[cells]]
+    value = often[cells] / size[row]
+    strength = np.bincount(row, value * (column < telling) * np.array([contrast[k] > 0 for k in chosen], bool)[column], len(texts))
     grades = np.where(toxic > 0, 1 + (strength > np.median(strength[toxic > 0])), 0)
     value = value * scale[column]
 

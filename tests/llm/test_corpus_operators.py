@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -138,6 +139,20 @@ def test_toxicity_separates_held_out_texts():
     assert toxicity.fit([], np.array([])).reach(["x"])[0, 0] < 0.01
 
 
+def test_toxicity_fit_keeps_features_as_plain_numbers():
+    # Made-up words; each text has 2,000 of them, and most texts share them.
+    texts = [" ".join(f"w{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)}abc" for k in range(i, i + 2000))
+             for i in range(100)]
+    features = sum(len(toxicity.features(w)) for text in texts for w in toxicity.distinct_words(text))
+    tracemalloc.start()
+    try:
+        toxicity.fit(texts, np.arange(100) % 2, rounds=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * features
+
+
 def test_page_text(spark):
     page = "<nav>menu</nav><article><h1>A &amp; b</h1><div>Join our list</div><p>Text {}<br>goes on<p>End</article><footer>f"
     rows = [(i, "https://a.example/x", page.format(i)) for i in range(6)] + [(9, None, None)]

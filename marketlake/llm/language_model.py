@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,16 +178,25 @@ def start_on(model: AttentionModel, texts: list[np.ndarray], steps: int = 400, b
         learn(model, (pairs[:, random.integers(0, n - WINDOW, batch)[:, None] + np.arange(WINDOW)] for _ in range(steps)), 0.01)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, so that few texts are Python strings at once."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
+def ids_of_words(batches: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame]:
+    """How often each subword id occurs in distinct words that come ``n`` times each."""
+    total = np.zeros(encoder(path).size)
+    for batch in batches:
+        ids = encoder(path).encode_chunks([[w.encode()] for w in batch["word"]])
+        total += np.bincount(np.frombuffer(b"".join(ids), "<u4"), np.repeat(batch["n"], [len(x) // 4 for x in ids]), len(total))
+        encoder(path).forget()  # no word comes twice, and the texts read later need the room
+    yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
+
+
 def count_ids(counts: DataFrame, path: str, ends: int) -> np.ndarray:
     """How often each subword id occurs in texts with these word counts and number of ends."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(encoder(path).size)
-        for batch in batches:
-            ids = encoder(path).encode_chunks([[w.encode()] for w in batch["word"]])
-            total += np.bincount(np.frombuffer(b"".join(ids), "<u4"), np.repeat(batch["n"], [len(x) // 4 for x in ids]), len(total))
-        yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
-
-    found = counts.mapInPandas(count, "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = counts.mapInPandas(lambda batches: ids_of_words(batches, path), "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     often = np.zeros(encoder(path).size)
     often[found["id"].to_numpy(int)] = found["n"]
     often[END] += ends
@@ -208,18 +218,19 @@ def train_on_all(model: AttentionModel, training: DataFrame, path: str, rounds:
     for number in range(rounds):
         shared = training.sparkSession.sparkContext.broadcast(model)
 
-        def go_on(batches: Iterator[pd.DataFrame], shared: Broadcast = shared) -> Iterator[pd.DataFrame]:
+        def go_on(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             start = shared.value
             own = AttentionModel(start.unit, start.group, start.within, {k: v.copy() for k, v in start.weights.items()})
-            texts = (encoder(path).encode(batch["text"].iloc[at:at + 200].tolist())
-                     for batch in batches for at in range(0, len(batch), 200))
+            texts = (encoder(path).encode(part["text"].to_pylist()) for part in in_parts(batches))
             ended = ([np.frombuffer(x + np.array([END], "<u4").tobytes(), "<u4") for x in part] for part in texts)
             if n := learn(own, all_windows(ended, len(own.unit) - 1), 0.003):
                 weights = np.concatenate([v.ravel() for v in own.weights.values()]).astype("float32").tobytes()
-                yield pd.DataFrame({"part": [TaskContext.get().partitionId() % parts], "n": [n], "weights": [weights]})
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([TaskContext.get().partitionId() % parts], pa.int32()), pa.array([n], pa.int64()),
+                    pa.array([weights], pa.binary())], ["part", "n", "weights"])
 
         mine = training.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds)) == number).select("text")
-        found = mine.mapInPandas(go_on, kind).groupBy("part").applyInPandas(average, kind).toPandas()
+        found = mine.mapInArrow(go_on, kind).groupBy("part").applyInPandas(average, kind).toPandas()
         if len(found):
             flat, weights = np.frombuffer(average(found)["weights"].iloc[0], "float32"), model.weights
             cuts = np.cumsum([v.size for v in weights.values()])[:-1]
@@ -256,23 +267,23 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, id_column: str
     shared = spark.sparkContext.broadcast(
         (model, dict(zip(map(str.encode, top["word"]), np.log10(top["n"] + 1.0)))))
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at:at + 200]
-                texts, rows = [t.encode().split() for t in part["text"]], []
-                for words in texts:
-                    logs = list(map(known.get, words))
-                    rare = [w.decode() for w, x in zip(words, logs) if x is None]
-                    rows.append((len(words) + 1, len(words) - len(rare), sum(filter(None, logs)), rare))
-                ids = [np.frombuffer(x + end, "<u4") for x in encoder(path).encode_chunks(texts)]
-                out = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "frequent_log", "rare"])
-                yield out.assign(doc_id=part["doc_id"].to_numpy(), score=model.score(ids))
+        for part in in_parts(batches):
+            texts, rows = [t.encode().split() for t in part["text"].to_pylist()], []
+            for words in texts:
+                logs = list(map(known.get, words))
+                rare = [w.decode() for w, x in zip(words, logs) if x is None]
+                rows.append((len(words) + 1, len(words) - len(rare), float(sum(filter(None, logs))), rare))
+            ids = [np.frombuffer(x + end, "<u4") for x in encoder(path).encode_chunks(texts)]
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)), part["doc_id"], pa.array(model.score(ids))],
+                ["n_tokens", "n_frequent", "frequent_log", "rare", "doc_id", "score"])
 
     rows = lowered(docs)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = staged(rows.mapInPandas(read, f"""n_tokens long, n_frequent long, frequent_log double, rare array<string>,
+    scored = staged(rows.mapInArrow(read, f"""n_tokens long, n_frequent long, frequent_log double, rare array<string>,
                                               doc_id {kind}, score double"""), "scored")
     rare = scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word").groupBy("doc_id").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_log"))

@@ -66,6 +66,11 @@ class ChunkEncoder(dict):
     def __missing__(self, chunk: bytes) -> bytes:
         return self._ids(chunk).tobytes()
 
+    def forget(self) -> None:
+        """Empty the cache, as after words that came once each and will not come again soon."""
+        self.clear()
+        self.part.cache_clear()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         return self.encode_chunks([t.encode().split() for t in texts])

@@ -6,6 +6,7 @@ import hashlib
 import os
 import time
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -17,10 +18,10 @@ from marketlake.llm.byte_pair import BytePairCoder, encode_documents
 from marketlake.llm.common import connected_components, in_sample
 from marketlake.llm.exact_dedup import DigestIndex
 from marketlake.llm.html_text import extract_text, main_text
-from marketlake.llm.language_model import score_texts
+from marketlake.llm.language_model import ids_of_words, score_texts
 from marketlake.llm.license_scan import scan_licenses
 from marketlake.llm.near_dedup import near_duplicates
-from marketlake.llm.packing import Capacity, best_fit, cut_documents, pack
+from marketlake.llm.packing import Capacity, best_fit, cut_documents, pack, encoder
 from marketlake.llm.quality_rules import judge_quality
 from marketlake.session import new_work_dir
 
@@ -120,6 +121,15 @@ def test_word_count_scores(docs):
     assert (scores[1]["n_tokens"], scores[1]["n_known"], scores[1]["train_tokens"]) == (1, 1, total)
 
 
+def test_counting_ids_of_words_leaves_no_cache():
+    path = vocabulary("word_bpe_49k.json")
+    words = pd.DataFrame({"word": [f"word{k}x" for k in range(500)], "n": 2})
+    counted, = ids_of_words(iter([words]), path)
+    ids = Tokenizer.from_file(path).encode(" ".join(words["word"]), add_special_tokens=False).ids
+    assert dict(zip(counted["id"], counted["n"])) == {i: 2 * n for i, n in Counter(ids).items()}
+    assert len(encoder(path)) == encoder(path).part.cache_info().currsize == 0
+
+
 def test_languages():
     counts = pd.DataFrame([("en", "the", 9), ("en", "house", 3), ("de", "das", 9), ("de", "haus", 3)], columns=["lang", "word", "n"])
     model = language_id.fit(counts, ["the", "hou", "se", "das", "haus", "h", "a", "s"])

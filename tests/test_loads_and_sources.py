@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,28 @@ def test_csv_scan_binds_by_header_and_keeps_text(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_scan_reads_one_file_in_many_tasks(spark, line_end):
+    # Made-up notes; every third one has line breaks, quotes and a line that looks like a record.
+    notes = [f'n{i}, "so"\r\n{i},"x"\n\n end {"y" * (i % 90)}' if i % 3 == 0 else f"plain {i}" for i in range(3000)]
+    notes[1500] = "long\n" * 4000  # spans several parts of the file
+    quoted = lambda text: '"' + text.replace('"', '""') + '"'
+    folder = tempfile.mkdtemp()
+    for name, rows in (("a.csv", range(2000)), ("b.csv", range(2000, 3000))):
+        with open(f"{folder}/{name}", "w", newline="") as file:
+            file.write(line_end.join(["note,id", *(f"{quoted(notes[i])},{i}" for i in rows), ""]))
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("note", T.StringType())])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = scan_csv(spark, folder, schema, position="at")
+        rows = found.orderBy("at").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r["id"], r["note"]) for r in rows] == list(enumerate(notes))
+    assert len({r["at"] >> 33 for r in rows}) > 20
+
+
 def test_landing_skips_missing_files_and_keeps_their_tables(spark):
     folder = new_work_dir(spark, "sources")
     sellers = spark.createDataFrame([("s1", 1000, "São Paulo / SP", "SP")],

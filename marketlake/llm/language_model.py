@@ -9,6 +9,8 @@ the first window that holds it, with at least the overlap as context.
 
 The word counts cover all training documents and grow with them.  The most frequent words, a bounded
 number, are looked up while the texts are read; the others, each of them rare, are joined.
+
+Texts are encoded once.  Their ids are kept in the shared work folder for training and scoring.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import in_sample, lower_ascii, split_words, staged
-from marketlake.llm.packing import encoder
+from marketlake.llm.common import in_sample, staged
+from marketlake.llm.packing import ChunkEncoder, encoder
 
 END = 1  # the id that ends a text; one more than the largest id starts it
 WINDOW, STRIDE, WIDTH = 32, 24, 16
@@ -33,10 +36,15 @@ ONES = np.ones((WINDOW, 1), "float32")
 
 
 def times(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Multiply every place of some windows by a matrix, in one product."""
+    """Multiply every place of some windows by a narrow matrix, in one product."""
     return (windows.reshape(-1, windows.shape[2]) @ matrix).reshape(*windows.shape[:2], -1)
 
 
+def across(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The products of the columns of both sides, added up over all places of some windows."""
+    return (left.transpose(0, 2, 1) @ right).sum(axis=0)
+
+
 @dataclass
 class AttentionModel:
     """One attention layer over subword units that predicts the class of the next id.
@@ -50,48 +58,52 @@ class AttentionModel:
     within: np.ndarray
     weights: dict[str, np.ndarray]
 
-    def forward(self, units: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Class scores for every place of some windows, and what the backward pass needs."""
+    def read(self, units: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The state at every place of some windows, and what the backward pass needs."""
         w = self.weights
-        x = w["unit"][units] + w["place"]
-        q, k, v = (times(x, w[name]) for name in ("query", "key", "value"))
+        x = w["unit"].take(units, axis=0)
+        x += w["place"]
+        seen = x @ w["look"]
+        q, k, v = np.split(seen, 3, axis=2)
         attention = q @ k.transpose(0, 2, 1)
         np.clip(attention, -60, 30, out=attention)  # no row may add up to 0
         np.exp(attention, out=attention)
         attention *= CAUSAL
         total = times(attention, ONES)
-        context = attention @ v / total
-        state = np.tanh(x + times(context, w["mix"]))
-        scores = times(state, w["out"])
-        scores += w["bias"]
-        return scores, (x, q, k, v, attention, total, context, state)
-
-    def log_chance(self, ids: np.ndarray, previous: np.ndarray, at_once: int = 128) -> np.ndarray:
-        """Natural log probability of ``ids[window, place]`` after ``previous`` up to that place."""
-        out = np.empty(ids.shape, "float32")
-        for k in range(0, len(ids), at_once):
-            scores, _ = self.forward(self.unit[previous[k:k + at_once]])
-            wanted = self.group[ids[k:k + at_once]][:, :, None]
-            found = np.take_along_axis(scores, wanted, 2)[:, :, 0]
-            np.exp(scores, out=scores)
-            out[k:k + at_once] = found - np.log(times(scores, np.ones((scores.shape[2], 1), "float32"))[:, :, 0])
-        return out + self.within[ids]
-
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
+        context = attention @ v
+        context /= total
+        state = context @ w["mix"]
+        state += x
+        return np.tanh(state, out=state), (x, seen, attention, total, context)
+
+    def weigh(self, states: np.ndarray) -> np.ndarray:
+        """The score of every class after some states."""
+        scores = states @ self.weights["out"]
+        scores += self.weights["bias"]
+        return scores
+
+    def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
         """Log10 probability of each text, given as ids that end with the end id."""
         lengths = np.array(list(map(len, texts)))
-        first = np.cumsum(lengths) - lengths
-        ids = np.concatenate(texts)
-        previous = np.concatenate([[0], ids[:-1]])
-        previous[first] = len(self.unit) - 1
+        ends = np.cumsum(lengths)
+        first, ids = ends - lengths, np.concatenate(texts)
+        units, group, chance = np.empty(len(ids), int), self.group[ids], self.within[ids]
+        units[1:] = self.unit[ids[:-1]]
+        units[first] = self.unit[-1]
         windows = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
-        text = np.repeat(np.arange(len(texts)), windows)
-        number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-        place = number[:, None] * STRIDE + np.arange(WINDOW)
-        new = (place < lengths[text, None]) & ((number[:, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
-        at = np.minimum(first[text, None] + place, len(ids) - 1)
-        chance = np.where(new, self.log_chance(ids[at], previous[at]), 0).sum(axis=1, dtype=float)
-        return np.bincount(text, chance, len(texts)) / np.log(10)
+        number = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        start, end = np.repeat(first, windows) + number * STRIDE, np.repeat(ends, windows)
+        fresh = start + np.where(number > 0, WINDOW - STRIDE, 0)  # earlier places are context only
+        for k in range(0, len(start), at_once):
+            part = slice(k, k + at_once)
+            place = start[part, None] + np.arange(WINDOW)
+            new = (place >= fresh[part, None]) & (place < end[part, None])
+            states, _ = self.read(units.take(place, mode="clip"))
+            place, scores = place[new], self.weigh(states[new])
+            found = scores.ravel()[np.arange(len(place)) * scores.shape[1] + group[place]]
+            np.exp(scores, out=scores)
+            chance[place] += found - np.log(scores @ np.ones(scores.shape[1], "float32"))
+        return np.add.reduceat(chance, first, dtype=float) / np.log(10)
 
 
 def untrained(often: np.ndarray, units: int = 1024, groups: int = 64, own: int = 48) -> AttentionModel:
@@ -115,7 +127,8 @@ def untrained(often: np.ndarray, units: int = 1024, groups: int = 64, own: int =
     normal = lambda *shape: random.normal(0, 0.25, shape).astype("float32")
     w = {"unit": normal(units, WIDTH), "place": normal(WINDOW, WIDTH) * 0.1, "out": normal(WIDTH, groups),
          "bias": np.log(np.bincount(group, often, groups) / often.sum() + 1e-9).astype("float32")}
-    w |= {name: normal(WIDTH, WIDTH) for name in ("query", "key", "value", "mix")}
+    w["look"] = np.concatenate([normal(WIDTH, WIDTH) for _ in range(3)], axis=1)  # query, key and value
+    w["mix"] = normal(WIDTH, WIDTH)
     return AttentionModel(unit, group, within, w)
 
 
@@ -146,24 +159,29 @@ def learn(model: AttentionModel, batches: Iterable[np.ndarray], rate: float) ->
     mean, spread = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step, (ids, previous) in enumerate(batches, 1):
         seen += len(ids)
-        units_in, wanted = model.unit[previous], model.group[ids][:, :, None]
-        scores, (x, q, k, v, attention, total, context, state) = model.forward(units_in)
-        error = np.exp(scores - scores.max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        np.put_along_axis(error, wanted, np.take_along_axis(error, wanted, 2) - 1, 2)
-        error /= ids.size
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        inner = times(error, w["out"].T) * (1 - state ** 2)
-        to_context, share = times(inner, w["mix"].T), attention / total
-        to_share = to_context @ v.transpose(0, 2, 1)
-        to_scores = share * (to_share - (to_share * share).sum(axis=2, keepdims=True))
-        to_q, to_k, to_v = to_scores @ k, to_scores.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ to_context
-        to_x = inner + times(to_q, w["query"].T) + times(to_k, w["key"].T) + times(to_v, w["value"].T)
-        places = units_in.ravel()
-        gradient = {"out": flat(state).T @ flat(error), "bias": flat(error).sum(axis=0), "mix": flat(context).T @ flat(inner),
-                    "query": flat(x).T @ flat(to_q), "key": flat(x).T @ flat(to_k), "value": flat(x).T @ flat(to_v),
-                    "place": to_x.sum(axis=0),
-                    "unit": np.stack([np.bincount(places, g, len(w["unit"])) for g in flat(to_x).T], axis=1).astype("float32")}
+        units = model.unit[previous]
+        state, (x, looked, attention, total, context) = model.read(units)
+        # Class chances and attention stay unscaled; the narrower arrays beside them are scaled instead.
+        error = model.weigh(state)
+        np.exp(error, out=error)
+        mass = times(error, np.ones((error.shape[2], 1), "float32"))
+        error.ravel()[np.arange(ids.size) * error.shape[2] + model.group[ids.ravel()]] -= mass.ravel()
+        scale = 1 / (mass * ids.size)
+        inner = error @ np.ascontiguousarray(w["out"].T)
+        inner *= scale * (1 - state ** 2)
+        q, k, v = np.split(looked, 3, axis=2)
+        to_context = inner @ w["mix"].T
+        to_context /= total
+        to_scores = to_context @ v.transpose(0, 2, 1)
+        to_scores -= np.einsum("bij,bij->bi", to_context, context)[:, :, None]
+        to_scores *= attention
+        to_looked = np.concatenate([to_scores @ k, to_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ to_context], axis=2)
+        to_x = inner + to_looked @ w["look"].T
+        places = units.ravel()
+        columns = to_x.reshape(-1, WIDTH).T.astype(float, order="C")
+        gradient = {"out": across(state * scale, error), "bias": scale.ravel() @ error.reshape(ids.size, -1),
+                    "mix": across(context, inner), "look": across(x, to_looked), "place": to_x.sum(axis=0),
+                    "unit": np.stack([np.bincount(places, g, len(w["unit"])) for g in columns], axis=1).astype("float32")}
         for name, g in gradient.items():
             mean[name] += 0.1 * (g - mean[name])
             spread[name] += 0.01 * (g ** 2 - spread[name])
@@ -184,6 +202,56 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.
         yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """The words of each text with A-Z lower-cased; white space at either end leaves an empty word."""
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in a column ``text``: ``word, n``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches, 5000):
+            found = words_of(part["text"]).flatten().value_counts()
+            yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"])
+
+    found = texts.select("text").mapInArrow(count, "word string, n long").where("word <> ''")
+    return found.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def arrays_of(ids: pa.Array, size: int) -> list[np.ndarray]:
+    """The subword ids of encoded texts, from a vocabulary of ``size`` ids."""
+    return [np.frombuffer(x, np.min_scalar_type(size)) for x in ids.to_pylist()]
+
+
+def encode_words(texts: pa.Array, known: dict[bytes, float], own: ChunkEncoder) -> list[pa.Array]:
+    """Number of tokens, number and summed logs of ``known`` words, the other words, and ids of each text.
+
+    Every distinct word is looked up once.  Ids are bytes of integers as small as the vocabulary allows.
+    """
+    rows, lists = len(texts), words_of(texts)
+    words, of = lists.flatten(), pc.list_parent_indices(lists)
+    real = pc.not_equal(words, "")
+    words, of = words.filter(real).dictionary_encode(), of.filter(real).to_numpy()
+    at, distinct = words.indices.to_numpy(), words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    logs = np.array(list(map(known.get, distinct)), float)[at]
+    rare = np.isnan(logs)
+    coded, = own.encode_chunks([distinct])
+    sizes = np.fromiter(map(len, map(own.__getitem__, distinct)), int, len(distinct)) // 4
+    first, length = (np.cumsum(sizes) - sizes)[at], sizes[at]
+    before = np.cumsum(length) - length
+    ids = np.frombuffer(coded, "<u4").astype(np.min_scalar_type(own.size))
+    ids = ids[np.repeat(first - before, length) + np.arange(length.sum())]
+    ends = np.cumsum(np.bincount(of, length, rows).astype(int) + 1)
+    whole, inner = np.full(len(ids) + rows, END, ids.dtype), np.ones(len(ids) + rows, bool)
+    inner[ends - 1] = False
+    whole[inner] = ids
+    starts = lambda ends, scale=1: pa.array(np.concatenate([[0], ends]) * scale, pa.int32())
+    return [pa.array(np.bincount(of, minlength=rows) + 1), pa.array(np.bincount(of[~rare], minlength=rows)),
+            pa.array(np.bincount(of[~rare], logs[~rare], rows).astype(float)),
+            pa.ListArray.from_arrays(starts(np.cumsum(np.bincount(of[rare], minlength=rows))), words.dictionary.take(pa.array(at[rare]))),
+            pa.Array.from_buffers(pa.binary(), rows, [None, starts(ends, whole.itemsize).buffers()[1], pa.py_buffer(whole)])]
+
+
 def ids_of_words(batches: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame]:
     """How often each subword id occurs in distinct words that come ``n`` times each."""
     total = np.zeros(encoder(path).size)
@@ -194,12 +262,17 @@ def ids_of_words(batches: Iterator[pd.DataFrame], path: str) -> Iterator[pd.Data
     yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
 
 
-def count_ids(counts: DataFrame, path: str, ends: int) -> np.ndarray:
-    """How often each subword id occurs in texts with these word counts and number of ends."""
-    found = counts.mapInPandas(lambda batches: ids_of_words(batches, path), "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    often = np.zeros(encoder(path).size)
+def count_ids(coded: DataFrame, size: int) -> np.ndarray:
+    """How often each subword id below ``size`` occurs in encoded texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, "int64")
+        for batch in in_parts(batches, 1000):
+            total += np.bincount(np.concatenate(arrays_of(batch["ids"], size)), minlength=size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "n"])
+
+    found = coded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(size)
     often[found["id"].to_numpy(int)] = found["n"]
-    often[END] += ends
     return often
 
 
@@ -209,8 +282,8 @@ def average(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": rows["part"].iloc[:1], "n": [rows["n"].sum()], "weights": [weights.astype("float32").tobytes()]})
 
 
-def train_on_all(model: AttentionModel, training: DataFrame, path: str, rounds: int = 3, parts: int = 64) -> AttentionModel:
-    """Go on training with every document of ``doc_id, text``, each in one of the rounds.
+def train_on_all(model: AttentionModel, training: DataFrame, rounds: int = 3, parts: int = 64) -> AttentionModel:
+    """Go on training with every document of ``doc_id, ids``, each in one of the rounds.
 
     Weights are averaged in up to ``parts`` tasks first, so that few rows reach the driver.
     """
@@ -221,15 +294,14 @@ def train_on_all(model: AttentionModel, training: DataFrame, path: str, rounds:
         def go_on(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             start = shared.value
             own = AttentionModel(start.unit, start.group, start.within, {k: v.copy() for k, v in start.weights.items()})
-            texts = (encoder(path).encode(part["text"].to_pylist()) for part in in_parts(batches))
-            ended = ([np.frombuffer(x + np.array([END], "<u4").tobytes(), "<u4") for x in part] for part in texts)
-            if n := learn(own, all_windows(ended, len(own.unit) - 1), 0.003):
+            texts = (arrays_of(part["ids"], len(own.group)) for part in in_parts(batches))
+            if n := learn(own, all_windows(texts, len(own.unit) - 1), 0.003):
                 weights = np.concatenate([v.ravel() for v in own.weights.values()]).astype("float32").tobytes()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([TaskContext.get().partitionId() % parts], pa.int32()), pa.array([n], pa.int64()),
                     pa.array([weights], pa.binary())], ["part", "n", "weights"])
 
-        mine = training.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds)) == number).select("text")
+        mine = training.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds)) == number).select("ids")
         found = mine.mapInArrow(go_on, kind).groupBy("part").applyInPandas(average, kind).toPandas()
         if len(found):
             flat, weights = np.frombuffer(average(found)["weights"].iloc[0], "float32"), model.weights
@@ -239,56 +311,58 @@ def train_on_all(model: AttentionModel, training: DataFrame, path: str, rounds:
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text",
+def score_texts(docs: DataFrame, training: DataFrame | Column, path: str, id_column: str = "doc_id", text_column: str = "text",
                 sample: int = 400, frequent: int = 200_000) -> DataFrame:
     """Score whole texts: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
     Tokens are the words of a text with A-Z lower-cased, and one end.  ``base_score`` sums the log10
     probabilities of the tokens under the counts in ``training``, with one added to each count and
     one unseen token allowed for; ``score`` is the attention model's log10 probability of the text.
-    The model is trained on all of ``training``; about ``sample`` documents give its first weights.  Null and empty texts consist of
-    their end.  Ids name documents: repeated rows of an id must have been removed.
+    The model is trained on all of ``training``; about ``sample`` documents give its first weights.
+    ``training`` is a table like ``docs``, or a condition on ``docs``, whose texts are then encoded only
+    once.  Null and empty texts consist of their end.  Ids name documents: repeated rows of an id must
+    have been removed.
     """
-    spark = docs.sparkSession
-    lowered = lambda df: df.select(F.col(id_column).alias("doc_id"), lower_ascii(F.coalesce(text_column, F.lit(""))).alias("text"))
-    counts = staged(lowered(training).select(F.explode(split_words(F.col("text"))).alias("word"))
-                    .groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    ends = training.count()
+    spark, inside = docs.sparkSession, isinstance(training, Column)
+    filled = lambda df, trains: df.select(F.col(id_column).alias("doc_id"), trains.alias("trains"),
+                                         F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = filled(docs, training if inside else F.lit(False))
+    learned = rows.where("trains") if inside else filled(training, F.lit(True))
+    counts = staged(count_words(learned), "word-counts")
+    ends = learned.count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, below = words + ends, float(np.log10(words + ends + distinct + bool(ends) + 1))
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    picked = lowered(training).where(in_sample("doc_id", sample / max(ends, 1)))
-    own, end = encoder(path), np.array([END], "<u4").tobytes()
-    texts = [np.frombuffer(x + end, "<u4") for x in own.encode([r["text"] for r in picked.orderBy("doc_id").collect()])]
-    model = untrained(count_ids(counts, path, ends))
-    if texts:
-        start_on(model, texts)
-    model = train_on_all(model, lowered(training), path)
-    shared = spark.sparkContext.broadcast(
-        (model, dict(zip(map(str.encode, top["word"]), np.log10(top["n"] + 1.0)))))
+    logs = spark.sparkContext.broadcast(dict(zip(map(str.encode, top["word"]), np.log10(top["n"] + 1.0))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value
-        for part in in_parts(batches):
-            texts, rows = [t.encode().split() for t in part["text"].to_pylist()], []
-            for words in texts:
-                logs = list(map(known.get, words))
-                rare = [w.decode() for w, x in zip(words, logs) if x is None]
-                rows.append((len(words) + 1, len(words) - len(rare), float(sum(filter(None, logs))), rare))
-            ids = [np.frombuffer(x + end, "<u4") for x in encoder(path).encode_chunks(texts)]
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)), part["doc_id"], pa.array(model.score(ids))],
-                ["n_tokens", "n_frequent", "frequent_log", "rare", "doc_id", "score"])
-
-    rows = lowered(docs)
+        for part in in_parts(batches, 1000):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["trains"], *encode_words(part["text"], logs.value, encoder(path))],
+                                             ["doc_id", "trains", "n_tokens", "n_frequent", "frequent_log", "rare", "ids"])
+
     kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = staged(rows.mapInArrow(read, f"""n_tokens long, n_frequent long, frequent_log double, rare array<string>,
-                                              doc_id {kind}, score double"""), "scored")
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word").groupBy("doc_id").agg(
+    encoded = lambda df: staged(df.mapInArrow(read, f"""doc_id {kind}, trains boolean, n_tokens long, n_frequent long,
+                                                        frequent_log double, rare array<string>, ids binary"""), "encoded")
+    coded = encoded(rows)
+    learned = coded.where("trains") if inside else encoded(learned)
+    size = encoder(path).size
+    model = untrained(count_ids(learned, size))
+    picked = learned.where(in_sample("doc_id", sample / max(ends, 1))).select("doc_id", "ids").orderBy("doc_id").collect()
+    if picked:
+        start_on(model, arrays_of(pa.array([r["ids"] for r in picked], pa.binary()), size))
+    shared = spark.sparkContext.broadcast(train_on_all(model, learned))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            scores = pa.array(shared.value.score(arrays_of(part["ids"], size)))
+            yield pa.RecordBatch.from_arrays([*part.columns[:4], scores], [*part.schema.names[:4], "score"])
+
+    scored = staged(coded.select("doc_id", "n_tokens", "n_frequent", "frequent_log", "ids").mapInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_frequent long, frequent_log double, score double"), "scored")
+    rare = coded.select("doc_id", F.explode("rare").alias("word")).join(counts, "word").groupBy("doc_id").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_log"))
-    logs = F.col("frequent_log") + F.coalesce("rare_log", F.lit(0.0)) + F.lit(float(np.log10(ends + 1)))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    logs_of = F.col("frequent_log") + F.coalesce("rare_log", F.lit(0.0)) + F.lit(float(np.log10(ends + 1)))
+    return scored.join(rare, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (logs - F.col("n_tokens") * below).alias("base_score"), "score")
+        (logs_of - F.col("n_tokens") * below).alias("base_score"), "score")

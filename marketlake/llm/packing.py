@@ -86,6 +86,9 @@ class ChunkEncoder(dict):
             new = list(filterfalse(self.__contains__, seen))
         others = []
         for chunk in new:
+            if chunk.isalpha():  # ASCII letters only, so a single part
+                self[chunk] = self.part(chunk.lower().decode())
+                continue
             text = chunk.decode()
             if LATIN.fullmatch(text):
                 self[chunk] = b"".join(map(self.part, PARTS.findall(text.lower())))

@@ -46,7 +46,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-count and attention-model scores of every document; a seventh is held out from both."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     held_out = id_bucket("doc_id", 7) == 2
-    scored = score_texts(docs, docs.where(~held_out), vocabulary("word_bpe_49k.json"))
+    scored = score_texts(docs, ~held_out, vocabulary("word_bpe_49k.json"))
     return scored.withColumn("held_out", held_out)
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,7 +19,7 @@ from marketlake.llm.byte_pair import BytePairCoder, encode_documents
 from marketlake.llm.common import connected_components, in_sample
 from marketlake.llm.exact_dedup import DigestIndex
 from marketlake.llm.html_text import extract_text, main_text
-from marketlake.llm.language_model import ids_of_words, score_texts
+from marketlake.llm.language_model import arrays_of, encode_words, ids_of_words, score_texts
 from marketlake.llm.license_scan import scan_licenses
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.packing import Capacity, best_fit, cut_documents, pack, encoder
@@ -121,6 +122,28 @@ def test_word_count_scores(docs):
     assert (scores[1]["n_tokens"], scores[1]["n_known"], scores[1]["train_tokens"]) == (1, 1, total)
 
 
+def test_training_on_a_part_of_the_texts_encodes_them_once(spark, docs):
+    path, part = vocabulary("word_bpe_49k.json"), docs["doc_id"] < 8
+    encoded = by_id(score_texts(docs, part, path, frequent=3))
+    apart = by_id(score_texts(docs, docs.where(part), path, frequent=3))
+    for i, row in apart.items():
+        assert [encoded[i][c] for c in ("n_tokens", "n_known", "train_tokens")] == [row[c] for c in ("n_tokens", "n_known", "train_tokens")]
+        assert encoded[i]["base_score"] == pytest.approx(row["base_score"])
+        assert encoded[i]["score"] == pytest.approx(row["score"], rel=0.05)
+
+
+def test_encoded_words_have_the_ids_of_whole_texts():
+    path = vocabulary("word_bpe_49k.json")
+    texts = ["", " One two.\n", "  ", PROSE, "É é \x02a don't ONE\t<s> 12ab", "x" * 300]  # made up
+    n_tokens, n_known, logs, rare, ids = encode_words(pa.array(texts, pa.string()), {b"one": 2.0}, encoder(path))
+    tokenizer = Tokenizer.from_file(path)
+    assert [x.tolist() for x in arrays_of(ids, encoder(path).size)] == [
+        [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert n_tokens.to_pylist() == [len(t.encode().split()) + 1 for t in texts]
+    assert (n_known.to_pylist(), logs.to_pylist()) == ([0, 1, 0, 0, 1, 0], [0, 2, 0, 0, 2, 0])
+    assert rare.to_pylist()[:3] == [[], ["two."], []] and rare.to_pylist()[4] == ["É", "é", "\x02a", "don't", "<s>", "12ab"]
+
+
 def test_counting_ids_of_words_leaves_no_cache():
     path = vocabulary("word_bpe_49k.json")
     words = pd.DataFrame({"word": [f"word{k}x" for k in range(500)], "n": 2})

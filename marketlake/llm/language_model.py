@@ -35,9 +35,17 @@ CAUSAL = np.tril(np.ones((WINDOW, WINDOW), "float32"))
 ONES = np.ones((WINDOW, 1), "float32")
 
 
-def times(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Multiply every place of some windows by a narrow matrix, in one product."""
-    return (windows.reshape(-1, windows.shape[2]) @ matrix).reshape(*windows.shape[:2], -1)
+def times(places: np.ndarray, matrix: np.ndarray, block: int = 128) -> np.ndarray:
+    """Multiply the last axis by a narrow matrix.
+
+    Blocks are so small that numpy starts no threads for them; these would only take time from other tasks.
+    """
+    rows = places.reshape(-1, places.shape[-1])
+    whole = len(rows) // block * block
+    result = np.empty((len(rows), matrix.shape[1]), "float32")
+    np.matmul(rows[:whole].reshape(-1, block, rows.shape[1]), matrix, out=result[:whole].reshape(-1, block, matrix.shape[1]))
+    np.matmul(rows[whole:], matrix, out=result[whole:])
+    return result.reshape(*places.shape[:-1], -1)
 
 
 def across(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -45,6 +53,11 @@ def across(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.transpose(0, 2, 1) @ right).sum(axis=0)
 
 
+def turned(windows: np.ndarray) -> np.ndarray:
+    """Windows with places and columns exchanged, laid out anew, which makes products with them faster."""
+    return np.ascontiguousarray(windows.transpose(0, 2, 1))
+
+
 @dataclass
 class AttentionModel:
     """One attention layer over subword units that predicts the class of the next id.
@@ -58,29 +71,27 @@ class AttentionModel:
     within: np.ndarray
     weights: dict[str, np.ndarray]
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Query times key and value times mix; places meet the weights only in these two products."""
+        query, key, value = np.split(self.weights["look"], 3, axis=1)
+        return query @ key.T, value @ self.weights["mix"]
+
     def read(self, units: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state at every place of some windows, and what the backward pass needs."""
-        w = self.weights
+        w, (match, carry) = self.weights, self.pairs()
         x = w["unit"].take(units, axis=0)
         x += w["place"]
-        seen = x @ w["look"]
-        q, k, v = np.split(seen, 3, axis=2)
-        attention = q @ k.transpose(0, 2, 1)
+        across_x, asked = turned(x), times(x, match)
+        attention = asked @ across_x
         np.clip(attention, -60, 30, out=attention)  # no row may add up to 0
         np.exp(attention, out=attention)
         attention *= CAUSAL
         total = times(attention, ONES)
-        context = attention @ v
+        context = attention @ x
         context /= total
-        state = context @ w["mix"]
+        state = times(context, carry)
         state += x
-        return np.tanh(state, out=state), (x, seen, attention, total, context)
-
-    def weigh(self, states: np.ndarray) -> np.ndarray:
-        """The score of every class after some states."""
-        scores = states @ self.weights["out"]
-        scores += self.weights["bias"]
-        return scores
+        return np.tanh(state, out=state), (x, across_x, asked, attention, total, context)
 
     def score(self, texts: list[np.ndarray], at_once: int = 128) -> np.ndarray:
         """Log10 probability of each text, given as ids that end with the end id."""
@@ -94,15 +105,18 @@ class AttentionModel:
         number = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
         start, end = np.repeat(first, windows) + number * STRIDE, np.repeat(ends, windows)
         fresh = start + np.where(number > 0, WINDOW - STRIDE, 0)  # earlier places are context only
+        chance += self.weights["bias"][group]
+        often = np.exp(self.weights["bias"])[:, None]
         for k in range(0, len(start), at_once):
             part = slice(k, k + at_once)
             place = start[part, None] + np.arange(WINDOW)
-            new = (place >= fresh[part, None]) & (place < end[part, None])
+            new = np.flatnonzero((place >= fresh[part, None]) & (place < end[part, None]))
             states, _ = self.read(units.take(place, mode="clip"))
-            place, scores = place[new], self.weigh(states[new])
-            found = scores.ravel()[np.arange(len(place)) * scores.shape[1] + group[place]]
+            place = place.take(new)
+            scores = times(states.reshape(-1, WIDTH).take(new, axis=0), self.weights["out"])
+            found = scores.take(np.arange(len(place)) * scores.shape[1] + group.take(place))
             np.exp(scores, out=scores)
-            chance[place] += found - np.log(scores @ np.ones(scores.shape[1], "float32"))
+            chance[place] += found - np.log(times(scores, often)[:, 0])
         return np.add.reduceat(chance, first, dtype=float) / np.log(10)
 
 
@@ -160,27 +174,35 @@ def learn(model: AttentionModel, batches: Iterable[np.ndarray], rate: float) ->
     for step, (ids, previous) in enumerate(batches, 1):
         seen += len(ids)
         units = model.unit[previous]
-        state, (x, looked, attention, total, context) = model.read(units)
-        # Class chances and attention stay unscaled; the narrower arrays beside them are scaled instead.
-        error = model.weigh(state)
+        state, (x, across_x, asked, attention, total, context) = model.read(units)
+        # Class weights and attention stay unscaled and without bias; the narrower arrays beside them take both.
+        error, often = times(state, w["out"]), np.exp(w["bias"])
         np.exp(error, out=error)
-        mass = times(error, np.ones((error.shape[2], 1), "float32"))
-        error.ravel()[np.arange(ids.size) * error.shape[2] + model.group[ids.ravel()]] -= mass.ravel()
+        mass = times(error, often[:, None])
+        group = model.group[ids.ravel()]
+        error.ravel()[np.arange(ids.size) * error.shape[2] + group] -= mass.ravel() / often[group]
         scale = 1 / (mass * ids.size)
-        inner = error @ np.ascontiguousarray(w["out"].T)
-        inner *= scale * (1 - state ** 2)
-        q, k, v = np.split(looked, 3, axis=2)
-        to_context = inner @ w["mix"].T
+        inner = times(error, np.ascontiguousarray((w["out"] * often).T))
+        inner *= 1 - state ** 2
+        inner *= scale
+        match, carry = model.pairs()
+        to_context = times(inner, carry.T)
         to_context /= total
-        to_scores = to_context @ v.transpose(0, 2, 1)
-        to_scores -= np.einsum("bij,bij->bi", to_context, context)[:, :, None]
+        to_scores = to_context @ across_x
+        to_scores -= times(to_context * context, ONES[:WIDTH])
         to_scores *= attention
-        to_looked = np.concatenate([to_scores @ k, to_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ to_context], axis=2)
-        to_x = inner + to_looked @ w["look"].T
+        to_asked = to_scores @ x
+        to_x = times(to_asked, match.T)
+        to_x += inner
+        to_x += to_scores.transpose(0, 2, 1) @ asked
+        to_x += attention.transpose(0, 2, 1) @ to_context
+        to_match, to_carry = across(x, to_asked), across(context, inner)
+        query, key, value = np.split(w["look"], 3, axis=1)
         places = units.ravel()
         columns = to_x.reshape(-1, WIDTH).T.astype(float, order="C")
-        gradient = {"out": across(state * scale, error), "bias": scale.ravel() @ error.reshape(ids.size, -1),
-                    "mix": across(context, inner), "look": across(x, to_looked), "place": to_x.sum(axis=0),
+        gradient = {"out": across(state * scale, error) * often, "bias": across(scale, error)[0] * often,
+                    "mix": value.T @ to_carry, "place": to_x.sum(axis=0),
+                    "look": np.concatenate([to_match @ key, to_match.T @ query, to_carry @ w["mix"].T], axis=1),
                     "unit": np.stack([np.bincount(places, g, len(w["unit"])) for g in columns], axis=1).astype("float32")}
         for name, g in gradient.items():
             mean[name] += 0.1 * (g - mean[name])

@@ -19,7 +19,7 @@ from marketlake.llm.byte_pair import BytePairCoder, encode_documents
 from marketlake.llm.common import connected_components, in_sample
 from marketlake.llm.exact_dedup import DigestIndex
 from marketlake.llm.html_text import extract_text, main_text
-from marketlake.llm.language_model import arrays_of, encode_words, ids_of_words, score_texts
+from marketlake.llm.language_model import CAUSAL, WINDOW, arrays_of, encode_words, ids_of_words, learn, score_texts, times, untrained
 from marketlake.llm.license_scan import scan_licenses
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.packing import Capacity, best_fit, cut_documents, pack, encoder
@@ -144,6 +144,42 @@ def test_encoded_words_have_the_ids_of_whole_texts():
     assert rare.to_pylist()[:3] == [[], ["two."], []] and rare.to_pylist()[4] == ["É", "é", "\x02a", "don't", "<s>", "12ab"]
 
 
+def test_matrix_products_start_no_threads(monkeypatch):
+    sizes, product = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b, **kept: sizes.append(a.shape[-2] * b.size) or product(a, b, **kept))
+    places, matrix = np.random.default_rng(1).normal(size=(150, 31, 16)).astype("float32"), np.ones((16, 64), "float32")
+    assert times(places, matrix) == pytest.approx(places @ matrix, abs=1e-4)
+    assert sizes and max(sizes) <= 2 ** 17  # numpy's library uses threads from 2 ** 18 multiplications on
+
+
+def test_attention_model_equals_a_plain_version_and_follows_its_gradient():
+    model = untrained(np.arange(1.0, 41), units=24, groups=8, own=4)
+    ids = np.random.default_rng(3).integers(0, 40, (5, WINDOW))  # made up
+    previous = np.concatenate([np.full((5, 1), 40), ids[:, :-1]], axis=1)
+
+    def plain(w: dict) -> np.ndarray:
+        x = w["unit"][model.unit[previous]] + w["place"]
+        q, k, v = np.split(x @ w["look"], 3, axis=2)
+        attention = np.exp(q @ k.transpose(0, 2, 1)) * CAUSAL
+        state = np.tanh(x + attention / attention.sum(axis=2, keepdims=True) @ v @ w["mix"])
+        scores = state @ w["out"] + w["bias"]
+        return np.take_along_axis(scores, model.group[ids][:, :, None], 2)[:, :, 0] - np.log(np.exp(scores).sum(axis=2))
+
+    before = {k: v.astype(float) for k, v in model.weights.items()}
+    assert model.score(list(ids)) == pytest.approx((plain(before) + model.within[ids]).sum(axis=1) / np.log(10), rel=1e-5)
+    assert learn(model, [np.stack([ids, previous])], 0.01) == 5
+    checked = Counter()
+    for name, weights in before.items():
+        for at in np.random.default_rng(5).integers(0, weights.size, 40):
+            step = np.zeros(weights.size)
+            step[at] = 1e-5
+            up, down = (plain(before | {name: weights + sign * step.reshape(weights.shape)}).mean() for sign in (1, -1))
+            if abs(slope := (up - down) / 2e-5) > 1e-5:
+                assert model.weights[name].flat[at] - weights.flat[at] == pytest.approx(0.01 * np.sign(slope), rel=0.01)
+                checked[name] += 1
+    assert min(checked[name] for name in before) >= 10
+
+
 def test_counting_ids_of_words_leaves_no_cache():
     path = vocabulary("word_bpe_49k.json")
     words = pd.DataFrame({"word": [f"word{k}x" for k in range(500)], "n": 2})
